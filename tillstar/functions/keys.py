@@ -31,63 +31,75 @@ def _ranges(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     )
 
 
-def assign_keys(df: DataFrame, order_col: str, out_col: str, start: int = 1,
-                buckets: int = 1) -> DataFrame:
-    """Add ``out_col`` = ``start - 1`` + dense rank of ``order_col`` ascending.
+def number_rows(df: DataFrame, order_col: str, rank_col: str | None = None,
+                weight_col: str | None = None, before_col: str | None = None,
+                start: int = 1, buckets: int = 1) -> DataFrame:
+    """Add a dense rank and/or an exclusive running sum, both ordered by ``order_col``.
 
-    ``buckets=1`` numbers the rows in one window; use it only for inputs of
-    bounded size such as master tables.  Larger inputs are numbered in
-    ``buckets`` key ranges in parallel.
+    ``rank_col`` = ``start - 1`` + dense rank of ``order_col`` ascending.
+    ``before_col`` = sum of ``weight_col`` over rows with a smaller
+    ``order_col`` (which must then be unique).  ``buckets=1`` uses one
+    window and suits inputs of bounded size such as master tables; larger
+    inputs are numbered in ``buckets`` key ranges in parallel, and both
+    columns come from the same pass.
     """
+    order = F.col(order_col).asc()
+    exclusive = (Window.unboundedPreceding, -1)
+    weight = F.col(weight_col) if weight_col else F.lit(0)
     if buckets <= 1:
-        w = Window.orderBy(F.col(order_col).asc())
-        return df.withColumn(out_col, (F.dense_rank().over(w) + (start - 1)).cast("bigint"))
+        out = df
+        if rank_col:
+            out = out.withColumn(
+                rank_col, (F.dense_rank().over(Window.orderBy(order)) + (start - 1)).cast("bigint")
+            )
+        if before_col:
+            w = Window.orderBy(order).rowsBetween(*exclusive)
+            out = out.withColumn(before_col, F.coalesce(F.sum(weight).over(w), F.lit(0))
+                                 .cast("bigint"))
+        return out
     tagged = _ranges(df, order_col, buckets)
-    sizes = tagged.groupBy(_BUCKET).agg(F.count_distinct(order_col).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(_BUCKET, "_offset")
-    within = Window.partitionBy(_BUCKET).orderBy(F.col(order_col).asc())
-    return (
+    sizes = tagged.groupBy(_BUCKET).agg(
+        F.count_distinct(order_col).alias("_n"), F.sum(weight).alias("_w")
+    )
+    over_ranges = Window.orderBy(_BUCKET).rowsBetween(*exclusive)
+    offsets = sizes.select(
+        _BUCKET,
+        F.coalesce(F.sum("_n").over(over_ranges), F.lit(0)).alias("_rank_offset"),
+        F.coalesce(F.sum("_w").over(over_ranges), F.lit(0)).alias("_weight_offset"),
+    )
+    within = Window.partitionBy(_BUCKET).orderBy(order)
+    out = (
         tagged.withColumn("_rank", F.dense_rank().over(within))
+        .withColumn("_before", F.coalesce(F.sum(weight).over(within.rowsBetween(*exclusive)),
+                                          F.lit(0)))
         # One row per key range: the offset table is as small as ``buckets``.
         .join(F.broadcast(offsets), _BUCKET)
-        .withColumn(out_col, (F.col("_offset") + F.col("_rank") + (start - 1)).cast("bigint"))
-        .drop(_BUCKET, "_offset", "_rank")
     )
+    if rank_col:
+        out = out.withColumn(
+            rank_col, (F.col("_rank_offset") + F.col("_rank") + (start - 1)).cast("bigint")
+        )
+    if before_col:
+        out = out.withColumn(before_col, (F.col("_weight_offset") + F.col("_before"))
+                             .cast("bigint"))
+    return out.drop(_BUCKET, "_rank", "_before", "_rank_offset", "_weight_offset")
+
+
+def assign_keys(df: DataFrame, order_col: str, out_col: str, start: int = 1,
+                buckets: int = 1) -> DataFrame:
+    """Add ``out_col`` = ``start - 1`` + dense rank of ``order_col`` ascending."""
+    return number_rows(df, order_col, rank_col=out_col, start=start, buckets=buckets)
 
 
 def prefix_offsets(df: DataFrame, order_col: str, weight_col: str, out_col: str,
                    buckets: int = 1) -> DataFrame:
     """Add ``out_col`` = sum of ``weight_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique.  Used to hand out consecutive line ids to
-    many receipts at once: a receipt's first line id is the running count of
-    lines before it.
+    Used to hand out consecutive line ids to many receipts at once: a
+    receipt's first line id is the running count of lines before it.
     """
-    exclusive = Window.unboundedPreceding, -1
-    if buckets <= 1:
-        w = Window.orderBy(F.col(order_col).asc()).rowsBetween(*exclusive)
-        return df.withColumn(out_col, F.coalesce(F.sum(weight_col).over(w), F.lit(0)).cast("bigint"))
-    tagged = _ranges(df, order_col, buckets)
-    sizes = tagged.groupBy(_BUCKET).agg(F.sum(weight_col).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(*exclusive)), F.lit(0)),
-    ).select(_BUCKET, "_offset")
-    within = Window.partitionBy(_BUCKET).orderBy(F.col(order_col).asc()).rowsBetween(*exclusive)
-    return (
-        tagged.withColumn("_before", F.coalesce(F.sum(weight_col).over(within), F.lit(0)))
-        .join(F.broadcast(offsets), _BUCKET)
-        .withColumn(out_col, (F.col("_offset") + F.col("_before")).cast("bigint"))
-        .drop(_BUCKET, "_offset", "_before")
-    )
+    return number_rows(df, order_col, weight_col=weight_col, before_col=out_col,
+                       buckets=buckets)
 
 
 def default_buckets(df: DataFrame) -> int:

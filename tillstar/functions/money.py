@@ -18,7 +18,7 @@ MONEY = "decimal(24,9)"
 LINE_GROSS = "decimal(10,2)"
 SUM_MONEY = "decimal(38,9)"
 
-_ONE_HUNDREDTH = F.lit(Decimal("0.01"))
+_ONE_HUNDREDTH = Decimal("0.01")
 
 
 def gross_exact(price: Column, quantity: Column) -> Column:
@@ -46,12 +46,12 @@ def discounted(price: Column, quantity: Column, percent: Column) -> Column:
     exact decimal product; NULL when any input is NULL or the result does not
     fit.
     """
-    return (price * quantity * (F.lit(100) - percent) * _ONE_HUNDREDTH).try_cast(MONEY)
+    return (price * quantity * (F.lit(100) - percent) * F.lit(_ONE_HUNDREDTH)).try_cast(MONEY)
 
 
 def percent_of(amount: Column, percent: Column) -> Column:
     """``amount * percent / 100``, exact."""
-    return amount * percent * _ONE_HUNDREDTH
+    return amount * percent * F.lit(_ONE_HUNDREDTH)
 
 
 def less_percent(amount: Column, percent: Column) -> Column:

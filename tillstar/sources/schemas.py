@@ -8,6 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+def _schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    """A schema of nullable columns."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
 ITEM_TYPE = T.StructType(
     [
         T.StructField("product_id", T.LongType()),
@@ -15,37 +21,84 @@ ITEM_TYPE = T.StructType(
     ]
 )
 
-STORE = T.StructType.fromDDL(
-    "store_id bigint, store_name string, city string, address string, "
-    "last_updated timestamp_ntz"
+STORE = _schema(
+    [
+        ("store_id", T.LongType()),
+        ("store_name", T.StringType()),
+        ("city", T.StringType()),
+        ("address", T.StringType()),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-EMPLOYEE = T.StructType.fromDDL(
-    "employee_id bigint, first_name string, last_name string, store_id bigint, "
-    "hire_date date, last_updated timestamp_ntz"
+EMPLOYEE = _schema(
+    [
+        ("employee_id", T.LongType()),
+        ("first_name", T.StringType()),
+        ("last_name", T.StringType()),
+        ("store_id", T.LongType()),
+        ("hire_date", T.DateType()),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-PAYMENT = T.StructType.fromDDL(
-    "payment_id bigint, payment_method string, last_updated timestamp_ntz"
+PAYMENT = _schema(
+    [
+        ("payment_id", T.LongType()),
+        ("payment_method", T.StringType()),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-PROMOTION = T.StructType.fromDDL(
-    "promotion_id bigint, promotion_name string, discount_percentage decimal(4,2), "
-    "start_date timestamp_ntz, end_date timestamp_ntz, last_updated timestamp_ntz"
+PROMOTION = _schema(
+    [
+        ("promotion_id", T.LongType()),
+        ("promotion_name", T.StringType()),
+        ("discount_percentage", T.DecimalType(4, 2)),
+        ("start_date", T.TimestampNTZType()),
+        ("end_date", T.TimestampNTZType()),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-PRODUCT = T.StructType.fromDDL(
-    "product_id bigint, product_name string, product_category string, "
-    "price decimal(10,2), promotion_id bigint, last_updated timestamp_ntz"
+PRODUCT = _schema(
+    [
+        ("product_id", T.LongType()),
+        ("product_name", T.StringType()),
+        ("product_category", T.StringType()),
+        ("price", T.DecimalType(10, 2)),
+        ("promotion_id", T.LongType()),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-PROMOTION_REQUEST = T.StructType.fromDDL(
-    "request_id bigint, promotion_name string, discount_percent int, "
-    "start_text string, end_text string, requested_at timestamp_ntz"
+PROMOTION_REQUEST = _schema(
+    [
+        ("request_id", T.LongType()),
+        ("promotion_name", T.StringType()),
+        ("discount_percent", T.IntegerType()),
+        ("start_text", T.StringType()),
+        ("end_text", T.StringType()),
+        ("requested_at", T.TimestampNTZType()),
+    ]
 )
-RECEIPT = T.StructType.fromDDL(
-    "receipt_id bigint, store_id bigint, employee_id bigint, date_time timestamp_ntz, "
-    "payment_id bigint, total_price decimal(24,9), last_updated timestamp_ntz"
+RECEIPT = _schema(
+    [
+        ("receipt_id", T.LongType()),
+        ("store_id", T.LongType()),
+        ("employee_id", T.LongType()),
+        ("date_time", T.TimestampNTZType()),
+        ("payment_id", T.LongType()),
+        ("total_price", T.DecimalType(24, 9)),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
-RECEIPT_ITEM = T.StructType.fromDDL(
-    "receipt_item_id bigint, receipt_id bigint, product_id bigint, quantity bigint, "
-    "total_price decimal(10,2), promotion_id bigint, new_total_price decimal(24,9), "
-    "last_updated timestamp_ntz"
+RECEIPT_ITEM = _schema(
+    [
+        ("receipt_item_id", T.LongType()),
+        ("receipt_id", T.LongType()),
+        ("product_id", T.LongType()),
+        ("quantity", T.LongType()),
+        ("total_price", T.DecimalType(10, 2)),
+        ("promotion_id", T.LongType()),
+        ("new_total_price", T.DecimalType(24, 9)),
+        ("last_updated", T.TimestampNTZType()),
+    ]
 )
 BASKET = T.StructType(
     [
@@ -58,46 +111,110 @@ BASKET = T.StructType(
         T.StructField("items", T.ArrayType(ITEM_TYPE)),
     ]
 )
-RECEIPT_EDIT = T.StructType.fromDDL(
-    "edit_id bigint, receipt_id bigint, action string, store_id bigint, "
-    "employee_id bigint, payment_id bigint, edited_at timestamp_ntz"
+RECEIPT_EDIT = _schema(
+    [
+        ("edit_id", T.LongType()),
+        ("receipt_id", T.LongType()),
+        ("action", T.StringType()),
+        ("store_id", T.LongType()),
+        ("employee_id", T.LongType()),
+        ("payment_id", T.LongType()),
+        ("edited_at", T.TimestampNTZType()),
+    ]
 )
 
-DIM_DATE = T.StructType.fromDDL(
-    "date_id bigint, date timestamp_ntz, year int, month int, day int, week int, "
-    "quarter string, semester string, month_name string, day_in_week string, "
-    "number_day_in_month int, work_day_indicator string"
+DIM_DATE = _schema(
+    [
+        ("date_id", T.LongType()),
+        ("date", T.TimestampNTZType()),
+        ("year", T.IntegerType()),
+        ("month", T.IntegerType()),
+        ("day", T.IntegerType()),
+        ("week", T.IntegerType()),
+        ("quarter", T.StringType()),
+        ("semester", T.StringType()),
+        ("month_name", T.StringType()),
+        ("day_in_week", T.StringType()),
+        ("number_day_in_month", T.IntegerType()),
+        ("work_day_indicator", T.StringType()),
+    ]
 )
-DIM_STORE = T.StructType.fromDDL(
-    "dim_store_id bigint, store_id bigint, name string, location string, city string, "
-    "country string"
+DIM_STORE = _schema(
+    [
+        ("dim_store_id", T.LongType()),
+        ("store_id", T.LongType()),
+        ("name", T.StringType()),
+        ("location", T.StringType()),
+        ("city", T.StringType()),
+        ("country", T.StringType()),
+    ]
 )
-DIM_CASHIER = T.StructType.fromDDL(
-    "dim_cashier_id bigint, cashier_id bigint, name string, hire_date date"
+DIM_CASHIER = _schema(
+    [
+        ("dim_cashier_id", T.LongType()),
+        ("cashier_id", T.LongType()),
+        ("name", T.StringType()),
+        ("hire_date", T.DateType()),
+    ]
 )
-DIM_PRODUCT = T.StructType.fromDDL(
-    "dim_product_id bigint, product_id bigint, name string, category string, "
-    "price decimal(24,9)"
+DIM_PRODUCT = _schema(
+    [
+        ("dim_product_id", T.LongType()),
+        ("product_id", T.LongType()),
+        ("name", T.StringType()),
+        ("category", T.StringType()),
+        ("price", T.DecimalType(24, 9)),
+    ]
 )
-DIM_PROMOTION = T.StructType.fromDDL(
-    "dim_promotion_id bigint, promotion_id bigint, promotion_name string, "
-    "discount_percentage string, start_date timestamp_ntz, end_date timestamp_ntz"
+DIM_PROMOTION = _schema(
+    [
+        ("dim_promotion_id", T.LongType()),
+        ("promotion_id", T.LongType()),
+        ("promotion_name", T.StringType()),
+        ("discount_percentage", T.StringType()),
+        ("start_date", T.TimestampNTZType()),
+        ("end_date", T.TimestampNTZType()),
+    ]
 )
-DIM_PAYMENT = T.StructType.fromDDL(
-    "dim_payment_id bigint, payment_id bigint, full_payment_method string, "
-    "payment_method string, method_name string"
+DIM_PAYMENT = _schema(
+    [
+        ("dim_payment_id", T.LongType()),
+        ("payment_id", T.LongType()),
+        ("full_payment_method", T.StringType()),
+        ("payment_method", T.StringType()),
+        ("method_name", T.StringType()),
+    ]
 )
-FACT_RECEIPT_ITEM = T.StructType.fromDDL(
-    "fact_receipt_item_id bigint, date_id bigint, dim_store_id bigint, "
-    "dim_cashier_id bigint, dim_product_id bigint, dim_promotion_id bigint, "
-    "dim_payment_id bigint, quantity_sold bigint, unit_price decimal(24,9), "
-    "total_price decimal(24,9), discount_amount decimal(24,9), "
-    "final_price decimal(24,9), receipt_number string"
+FACT_RECEIPT_ITEM = _schema(
+    [
+        ("fact_receipt_item_id", T.LongType()),
+        ("date_id", T.LongType()),
+        ("dim_store_id", T.LongType()),
+        ("dim_cashier_id", T.LongType()),
+        ("dim_product_id", T.LongType()),
+        ("dim_promotion_id", T.LongType()),
+        ("dim_payment_id", T.LongType()),
+        ("quantity_sold", T.LongType()),
+        ("unit_price", T.DecimalType(24, 9)),
+        ("total_price", T.DecimalType(24, 9)),
+        ("discount_amount", T.DecimalType(24, 9)),
+        ("final_price", T.DecimalType(24, 9)),
+        ("receipt_number", T.StringType()),
+    ]
 )
-FACT_RECEIPT = T.StructType.fromDDL(
-    "fact_receipt_id bigint, date_id bigint, dim_store_id bigint, dim_cashier_id bigint, "
-    "dim_promotion_id bigint, dim_payment_id bigint, receipt_number string, "
-    "total_amount decimal(24,9), total_discount decimal(24,9), final_amount decimal(24,9)"
+FACT_RECEIPT = _schema(
+    [
+        ("fact_receipt_id", T.LongType()),
+        ("date_id", T.LongType()),
+        ("dim_store_id", T.LongType()),
+        ("dim_cashier_id", T.LongType()),
+        ("dim_promotion_id", T.LongType()),
+        ("dim_payment_id", T.LongType()),
+        ("receipt_number", T.StringType()),
+        ("total_amount", T.DecimalType(24, 9)),
+        ("total_discount", T.DecimalType(24, 9)),
+        ("final_amount", T.DecimalType(24, 9)),
+    ]
 )
 
 # Operational tables in parent-before-child load order.
