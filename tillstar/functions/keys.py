@@ -21,7 +21,8 @@ def _ranges(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     """Tag each row with the quantile range of its key (monotone in the key)."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(order_col, probs, 1.0 / (10 * buckets)) if probs else []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    inner = sorted(set(float(c) for c in cuts)) or [0.0]  # Bucketizer needs 3+ splits
+    splits = [float("-inf")] + inner + [float("inf")]
     tagged = df.withColumn("_key_double", F.col(order_col).cast("double"))
     return (
         Bucketizer(splits=splits, inputCol="_key_double", outputCol=_BUCKET,
