@@ -26,7 +26,10 @@ from tillstar.plans import jobs, maintenance, nightly
 from tillstar.plans.runs import Run
 from tillstar.plans.warehouse_refresh import refresh_warehouse as _refresh
 from tillstar.sources import schemas
-from tillstar.sources.tables import SalesData, ensure_checkpoint_dir
+from tillstar.sources.tables import SalesData, ensure_checkpoint_dir, table_path
+from tillstar.streaming import edits as stream_edits
+from tillstar.streaming import ingest as stream_ingest
+from tillstar.streaming import windows as stream_windows
 
 
 def _data(spark: SparkSession, root: str) -> SalesData:
@@ -424,3 +427,41 @@ def receipt_anomaly_scores(spark, root):
     d = _data(spark, root)
     return analytics.receipt_anomaly_scores(d.receipt, d.receipt_item, d.employee)
 
+
+
+# Streaming -----------------------------------------------------------------
+
+def _stream_run(spark, name: str) -> tuple[str, str]:
+    run = Run(spark, name=name)
+    return f"{run.root}/sink", f"{run.root}/checkpoint"
+
+
+def stream_ingest_receipts(spark, root):
+    d = _data(spark, root)
+    sink, checkpoint = _stream_run(spark, "ingest-stream")
+    stream_ingest.start_ingest_stream(d, table_path(root, "basket"), sink,
+                                      checkpoint).awaitTermination()
+    return stream_ingest.ingested(spark, sink)
+
+
+def stream_apply_receipt_edits(spark, root):
+    d = _data(spark, root)
+    sink, checkpoint = _stream_run(spark, "edit-stream")
+    stream_edits.start_edit_stream(d.receipt, d.employee, table_path(root, "receipt_edit"),
+                                   sink, checkpoint).awaitTermination()
+    return stream_edits.current_receipts(d.receipt, sink)
+
+
+def stream_reject_counts(spark, root):
+    d = _data(spark, root)
+    sink, checkpoint = _stream_run(spark, "reject-stream")
+    stream_windows.start_reject_counts(d, table_path(root, "basket"), sink,
+                                       checkpoint).awaitTermination()
+    return stream_windows.reject_counts(spark, sink)
+
+
+def stream_store_sales_windows(spark, root):
+    sink, checkpoint = _stream_run(spark, "window-stream")
+    stream_windows.start_store_sales_windows(spark, table_path(root, "basket"), sink,
+                                             checkpoint).awaitTermination()
+    return stream_windows.window_counts(spark, sink)
