@@ -22,7 +22,7 @@ from tillstar.operators import (
     reports,
     warehouse,
 )
-from tillstar.plans import jobs, maintenance, nightly
+from tillstar.plans import incremental, jobs, maintenance, nightly
 from tillstar.plans.runs import Run
 from tillstar.plans.warehouse_refresh import refresh_warehouse as _refresh
 from tillstar.sources import schemas
@@ -369,6 +369,17 @@ def refresh_warehouse(spark, root):
                     d.receipt_item, Run(spark, name="warehouse"), small_masters=small)
 
 
+def incremental_warehouse_load(spark, root):
+    d = _data(spark, root)
+    small = all(d.is_small(t) for t in schemas.MASTER_TABLES)
+    tables = {n: (d.master(n) if n in schemas.MASTER_TABLES else d.table(n))
+              for n in schemas.OPERATIONAL_TABLES}
+    target = Run(spark, name="warehouse-versions").root
+    incremental.incremental_warehouse_load(tables, target, small_masters=small)
+    # A second load over unchanged inputs finds nothing to rebuild.
+    return incremental.incremental_warehouse_load(tables, target, small_masters=small)
+
+
 def nightly_close(spark, root):
     return nightly.nightly_close(_data(spark, root))
 

@@ -28,18 +28,6 @@ FACT_REFERENCES = (
 )
 
 
-class WrittenDimensions(warehouse.Dimensions):
-    """Dimensions read back from a run, so facts use exactly the written keys."""
-
-    def __init__(self, run: Run, promotion: DataFrame, start: dt.date, end: dt.date,
-                 small: bool):
-        self.small = small
-        for name in _DIMS:
-            setattr(self, name, run.read(name))
-        self.promotion = promotion
-        self.start, self.end = start, end
-
-
 def _check(written: dict[str, DataFrame]) -> list[str]:
     """Problems found in the written tables: repeated keys and dangling references."""
     problems = []
@@ -79,7 +67,8 @@ def refresh_warehouse(store: DataFrame, employee: DataFrame, payment: DataFrame,
         run.mark("dimensions")
     for name in _DIMS:
         written[name] = run.read(name)
-    loaded = WrittenDimensions(run, promotion, start, end, small_masters)
+    loaded = warehouse.Dimensions.from_tables(
+        {name: run.read(name) for name in _DIMS}, promotion, start, end, small_masters)
     if not run.done("facts"):
         def staged(df: DataFrame, name: str) -> DataFrame:
             return run.write(df, f"staging_{name}")
