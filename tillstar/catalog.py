@@ -176,6 +176,11 @@ def rebuild_baskets(spark, root):
     return replay.rebuild_baskets(d.receipt, d.receipt_item)
 
 
+def receipt_journal(spark, root):
+    d = _data(spark, root)
+    return replay.receipt_journal(d.receipt, d.receipt_item, d.product)
+
+
 # Quality -------------------------------------------------------------------
 
 def cashier_store_check(spark, root):

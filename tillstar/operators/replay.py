@@ -1,10 +1,11 @@
-"""Turning stored sales back into till input, and collapsing copied lines."""
+"""Replaying stored sales: baskets for tills, the till journal, and collapsed copies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions import text
 from tillstar.operators.common import distinct_lines
 
 
@@ -53,3 +54,60 @@ select receipt_item_id, receipt_id, product_id, quantity, total_price, promotion
 from receipt_item
 group by all
 """
+
+
+def receipt_journal(receipt: DataFrame, items: DataFrame, product: DataFrame) -> DataFrame:
+    """The till journal: one message per stored line and one per receipt total.
+
+    Lines are numbered within their receipt in ``receipt_item_id`` order;
+    the numbering window holds one receipt's lines, after the shuffle by
+    ``receipt_id`` that also collapses copies and joins the receipt.
+    """
+    lines = distinct_lines(items).join(receipt.select("receipt_id"), "receipt_id").join(
+        product.select("product_id", "product_name"), "product_id", "left")
+    w = Window.partitionBy("receipt_id").orderBy("receipt_item_id")
+    amount = F.coalesce(F.col("new_total_price"), F.col("total_price").cast("decimal(24,9)"))
+    discounted = F.col("new_total_price").isNotNull()
+    shown = text.decimal_text(amount)
+    line_rows = lines.select(
+        "receipt_id",
+        F.row_number().over(w).cast("int").alias("line_no"),
+        "product_name",
+        "quantity",
+        amount.alias("amount"),
+        discounted.alias("discounted"),
+        F.concat_ws(
+            "",
+            F.lit("Product "), F.coalesce(F.col("product_name"), F.lit("(unknown)")),
+            F.lit(", quantity "), F.coalesce(F.col("quantity").cast("string"), F.lit("?")),
+            F.when(discounted, F.lit(", price with discount: ")).otherwise(F.lit(", price: ")),
+            F.coalesce(shown, F.lit("?")),
+        ).alias("message"),
+    )
+    totals = receipt.select(
+        "receipt_id",
+        F.lit(0).alias("line_no"),
+        F.lit(None).cast("string").alias("product_name"),
+        F.lit(None).cast("bigint").alias("quantity"),
+        F.col("total_price").cast("decimal(24,9)").alias("amount"),
+        F.lit(None).cast("boolean").alias("discounted"),
+        F.concat_ws("", F.lit("Total of receipt "), F.col("receipt_id").cast("string"),
+                    F.lit(": "), F.coalesce(text.decimal_text(F.col("total_price")),
+                                            F.lit("(none)"))).alias("message"),
+    )
+    return line_rows.unionByName(totals)
+
+
+RECEIPT_JOURNAL_SQL = """
+with ri as (select distinct * from receipt_item)
+select ri.receipt_id,
+       cast(row_number() over (partition by ri.receipt_id order by ri.receipt_item_id) as int)
+         as line_no,
+       p.product_name, ri.quantity,
+       cast(coalesce(ri.new_total_price, ri.total_price) as decimal(24,9)) as amount,
+       ri.new_total_price is not null as discounted
+from ri join receipt r on ri.receipt_id = r.receipt_id
+left join product p on ri.product_id = p.product_id
+union all
+select receipt_id, 0, null, null, total_price, null from receipt
+"""
