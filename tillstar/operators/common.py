@@ -1,11 +1,13 @@
 """Shared DataFrame steps: collapsing copies and joining lines to receipts.
 
 Stored lines may appear twice as exact copies, tills may re-send a basket and
-edits may be logged twice.  Each is collapsed once, in the same shuffle that
-the following join or aggregate needs: lines are hash-partitioned by
-``receipt_id`` before they are deduplicated on ``(receipt_id,
-receipt_item_id)``, so a later join to receipts or an aggregate per receipt
-reuses that partitioning instead of shuffling the largest table again.
+edits may be logged twice.  Each is collapsed by an aggregate on its full
+key, which Spark runs map-side first: every task keeps one row per key
+before the shuffle, so even a key carried by a third of all rows reaches the
+shuffle as one row per task.  Lines are keyed by ``(receipt_id,
+receipt_item_id)``, so a receipt with very many lines is still spread over
+all partitions; per-receipt aggregates that follow combine partially again,
+and joins to receipts rely on adaptive execution to split a skewed receipt.
 """
 
 from __future__ import annotations
@@ -15,18 +17,22 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """One row per ``receipt_item_id`` (copies are identical), partitioned by receipt."""
-    return items.repartition("receipt_id").dropDuplicates(["receipt_id", "receipt_item_id"])
+    """One row per ``receipt_item_id`` (copies are identical)."""
+    return items.dropDuplicates(["receipt_id", "receipt_item_id"])
 
 
 def distinct_baskets(basket: DataFrame) -> DataFrame:
-    """One row per ``request_id`` (re-sent copies are identical), partitioned by request."""
-    return basket.repartition("request_id").dropDuplicates(["request_id"])
+    """One row per ``request_id`` (re-sent copies are identical), partitioned by request.
+
+    The per-basket steps that follow (exploding items, broadcast lookups,
+    re-aggregating per request) keep this partitioning and shuffle no more.
+    """
+    return basket.dropDuplicates(["request_id"])
 
 
 def distinct_edits(edits: DataFrame) -> DataFrame:
-    """One row per ``edit_id``, partitioned by the receipt it edits."""
-    return edits.repartition("receipt_id").dropDuplicates(["receipt_id", "edit_id"])
+    """One row per ``edit_id`` (copies are identical)."""
+    return edits.dropDuplicates(["receipt_id", "edit_id"])
 
 
 def lines_on_receipts(items: DataFrame, receipt: DataFrame, *receipt_cols: str) -> DataFrame:

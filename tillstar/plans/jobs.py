@@ -70,7 +70,8 @@ def run_receipt_edits(receipt: DataFrame, receipt_item: DataFrame, receipt_edit:
                       already_applied: DataFrame | None = None) -> EditRun:
     """Apply edits, drop lines of deleted receipts, and write both tables and outcomes."""
     if not run.done("edits"):
-        result = edits.apply_receipt_edits(receipt, receipt_edit, employee, already_applied)
+        result = edits.apply_receipt_edits(receipt, receipt_edit, employee, already_applied,
+                                           stage=lambda df, name: run.write(df, name))
         run.write(result.deleted, "deleted_receipt")
         deleted = run.read("deleted_receipt")
         run.write(result.receipts, "receipt")

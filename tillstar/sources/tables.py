@@ -46,12 +46,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MASTER_BROADCAST_ROWS) -> D
     return df
 
 
+# Size checks by (path, bytes, files, modification time): a rewritten table is checked again.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount(),
+            fs.getFileStatus(p).getModificationTime())
+
+
 class SalesData:
     """Entry point to one folder of sales tables.
 
     ``table(name)`` reads any table; ``master(name)`` reads a master table
-    and marks it for broadcast once its size is proven small.  Size checks
-    are cached per instance.
+    and marks it for broadcast once a capped count proves it small.  The
+    verdict is remembered for the same unchanged files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -65,8 +78,11 @@ class SalesData:
     def master(self, name: str) -> DataFrame:
         df = self.table(name)
         if name not in self._small:
-            n = df.limit(MASTER_BROADCAST_ROWS + 1).count()
-            self._small[name] = n <= MASTER_BROADCAST_ROWS
+            key = _fingerprint(self.spark, table_path(self.root, name))
+            if key not in _SIZE_CHECKS:
+                n = df.limit(MASTER_BROADCAST_ROWS + 1).count()
+                _SIZE_CHECKS[key] = n <= MASTER_BROADCAST_ROWS
+            self._small[name] = _SIZE_CHECKS[key]
         return F.broadcast(df) if self._small[name] else df
 
     def is_small(self, name: str) -> bool:
