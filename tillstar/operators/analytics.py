@@ -274,37 +274,40 @@ def receipt_features(receipt: DataFrame, items: DataFrame) -> DataFrame:
 _FEATURES = ("n_lines", "amount", "units", "hour")
 
 
-def _zscores(df: DataFrame, by: str, tag: str) -> DataFrame:
+def _zscores(df: DataFrame, by: str, tag: str, known: DataFrame | None = None) -> DataFrame:
+    """Add z-scores of every feature against the receipt's ``by`` group.
+
+    Receipts without a group (a NULL or, with ``known``, an unknown key)
+    score 0 on that side.
+    """
     # One row per store or cashier, so the statistics table is small.
-    stats = df.groupBy(by).agg(
+    base = df.filter(F.col(by).isNotNull())
+    if known is not None:
+        base = base.join(known, by, "left_semi")
+    stats = base.groupBy(by).agg(
         *[F.avg(f).alias(f"_m_{f}") for f in _FEATURES],
         *[F.stddev_pop(f).alias(f"_s_{f}") for f in _FEATURES],
     )
     out = df.join(stats, by, "left")
     for f in _FEATURES:
         z = (F.col(f) - F.col(f"_m_{f}")) / F.col(f"_s_{f}")
-        out = out.withColumn(f"z_{f}_{tag}", F.when(F.col(f"_s_{f}") > 0, z).otherwise(0.0))
+        out = out.withColumn(f"z_{f}_{tag}",
+                             F.when(F.col(f"_s_{f}") > 0, z).otherwise(F.lit(0.0)))
     return out.drop(*[c for c in out.columns if c.startswith("_m_") or c.startswith("_s_")])
 
 
 def receipt_anomaly_scores(receipt: DataFrame, items: DataFrame,
                            employee: DataFrame) -> DataFrame:
-    """Score receipts by how far their size, amount, units and hour are from the norm.
+    """Score every receipt by how far its size, amount, units and hour are from the norm.
 
     z-scores against the receipt's store and against its cashier; the score
     is the root mean square of all of them, so 0 is typical and larger is
-    rarer.  Receipts of unknown cashiers are scored against their store only.
+    rarer.  Receipts without a store or a known cashier score 0 on that side.
     """
     feats = receipt_features(receipt, items)
-    by_store = _zscores(feats.filter(F.col("store_id").isNotNull()), "store_id", "store")
-    known = employee.select("employee_id").withColumn("_known", F.lit(True))
-    staff = feats.filter(F.col("employee_id").isNotNull()).join(known, "employee_id", "left_semi")
-    by_cashier = _zscores(staff, "employee_id", "cashier").select(
-        "receipt_id", *[f"z_{f}_cashier" for f in _FEATURES]
-    )
-    scored = by_store.join(by_cashier, "receipt_id", "left")
-    zs = [F.coalesce(F.col(f"z_{f}_{t}"), F.lit(0.0)) for f in _FEATURES
-          for t in ("store", "cashier")]
+    known = employee.select("employee_id")
+    scored = _zscores(_zscores(feats, "store_id", "store"), "employee_id", "cashier", known)
+    zs = [F.col(f"z_{f}_{t}") for f in _FEATURES for t in ("store", "cashier")]
     rms = F.sqrt(sum((z * z for z in zs), F.lit(0.0)) / F.lit(len(zs)))
     return scored.select(
         "receipt_id", "store_id", "employee_id", "n_lines", "amount", "units", "hour",

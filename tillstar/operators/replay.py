@@ -22,7 +22,8 @@ def rebuild_baskets(receipt: DataFrame, items: DataFrame) -> DataFrame:
                 F.struct(
                     "receipt_item_id",
                     F.col("product_id").alias("product_id"),
-                    F.col("quantity").cast("decimal(10,3)").alias("quantity"),
+                    # A quantity beyond decimal(10,3) cannot be sent by a till: NULL.
+                    F.col("quantity").try_cast("decimal(10,3)").alias("quantity"),
                 )
             )
         ).alias("_lines")
