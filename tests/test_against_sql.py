@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck
 from tillstar import catalog
 from tillstar.operators import (
+    baskets,
     corrections,
     promotions,
     quality,
@@ -18,8 +19,22 @@ from tillstar.operators import (
     warehouse,
 )
 from tillstar.plans import maintenance
+from tillstar.streaming import windows
 
 CASES = {
+    "unnest_baskets": (catalog.unnest_baskets, baskets.UNNEST_BASKETS_SQL),
+    "dedupe_baskets": (catalog.dedupe_baskets, baskets.DEDUPE_BASKETS_SQL),
+    "price_lines": (catalog.price_lines, baskets.PRICE_LINES_SQL),
+    "apply_promotions": (catalog.apply_promotions, baskets.APPLY_PROMOTIONS_SQL),
+    "total_receipts": (catalog.total_receipts, baskets.TOTAL_RECEIPTS_SQL),
+    "trading_day_check": (catalog.trading_day_check, baskets.TRADING_DAY_CHECK_SQL),
+    "reject_baskets": (catalog.reject_baskets, baskets.REJECT_BASKETS_SQL),
+    "ingest_receipts": (catalog.ingest_receipts, baskets.INGEST_RECEIPTS_SQL),
+    "late_basket_report": (catalog.late_basket_report, baskets.LATE_BASKET_REPORT_SQL),
+    "rebuild_baskets": (catalog.rebuild_baskets, replay.REBUILD_BASKETS_SQL),
+    "stream_reject_counts": (catalog.stream_reject_counts, windows.REJECT_COUNTS_SQL),
+    "stream_store_sales_windows": (catalog.stream_store_sales_windows,
+                                   windows.STORE_SALES_WINDOWS_SQL),
     "store_payment_mix": (catalog.store_payment_mix, reports.STORE_PAYMENT_MIX_SQL),
     "quantity_by_promotion_store": (catalog.quantity_by_promotion_store,
                                     reports.QUANTITY_BY_PROMOTION_STORE_SQL),

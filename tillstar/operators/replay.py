@@ -112,3 +112,14 @@ left join product p on ri.product_id = p.product_id
 union all
 select receipt_id, 0, null, null, total_price, null from receipt
 """
+
+REBUILD_BASKETS_SQL = """
+with ri as (select distinct * from receipt_item)
+select r.receipt_id as request_id, r.store_id, r.employee_id, r.payment_id, r.date_time,
+       coalesce(list({'product_id': ri.product_id,
+                      'quantity': try_cast(ri.quantity as decimal(10,3))}
+                     order by ri.receipt_item_id)
+                  filter (where ri.receipt_item_id is not null), []) as items
+from receipt r left join ri on ri.receipt_id = r.receipt_id
+group by r.receipt_id, r.store_id, r.employee_id, r.payment_id, r.date_time
+"""

@@ -150,3 +150,20 @@ def reject_counts_batch(basket: DataFrame, store: DataFrame, employee: DataFrame
     hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
     return reasons.join(first, "request_id").groupBy(hour.alias("window_start"), "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("baskets"))
+
+
+# DuckDB statements of the final results of both streams.
+STORE_SALES_WINDOWS_SQL = """
+with b as (select distinct * from basket where date_time is not null),
+w as (select *, date_trunc('hour', date_time) as window_start from b)
+select store_id, window_start, cast(count(*) as bigint) as baskets,
+       cast(sum(case when items is null then 0 else len(items) end) as bigint) as items
+from w where received_at <= window_start + interval 25 hour
+group by store_id, window_start
+"""
+
+REJECT_COUNTS_SQL = baskets.REJECT_BASKETS_SQL.replace(
+    "select request_id, reason from v where reason is not null",
+    "select date_trunc('hour', received_at) as window_start, reason, "
+    "cast(count(*) as bigint) as baskets from v where reason is not null group by 1, 2",
+)
