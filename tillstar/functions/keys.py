@@ -34,7 +34,7 @@ def _ranges(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
 
 def number_rows(df: DataFrame, order_col: str, rank_col: str | None = None,
                 weight_col: str | None = None, before_col: str | None = None,
-                start: int = 1, buckets: int = 1) -> DataFrame:
+                start: int = 1, buckets: int = 1, unique: bool = False) -> DataFrame:
     """Add a dense rank and/or an exclusive running sum, both ordered by ``order_col``.
 
     ``rank_col`` = ``start - 1`` + dense rank of ``order_col`` ascending.
@@ -42,7 +42,10 @@ def number_rows(df: DataFrame, order_col: str, rank_col: str | None = None,
     ``order_col`` (which must then be unique).  ``buckets=1`` uses one
     window and suits inputs of bounded size such as master tables; larger
     inputs are numbered in ``buckets`` key ranges in parallel, and both
-    columns come from the same pass.
+    columns come from the same pass.  ``unique=True`` states that no two
+    rows share ``order_col``; each range is then sized by a plain count,
+    which combines map-side, instead of a distinct count that shuffles
+    every key.
     """
     order = F.col(order_col).asc()
     exclusive = (Window.unboundedPreceding, -1)
@@ -59,9 +62,8 @@ def number_rows(df: DataFrame, order_col: str, rank_col: str | None = None,
                                  .cast("bigint"))
         return out
     tagged = _ranges(df, order_col, buckets)
-    sizes = tagged.groupBy(_BUCKET).agg(
-        F.count_distinct(order_col).alias("_n"), F.sum(weight).alias("_w")
-    )
+    n_keys = F.count(order_col) if unique else F.count_distinct(order_col)
+    sizes = tagged.groupBy(_BUCKET).agg(n_keys.alias("_n"), F.sum(weight).alias("_w"))
     over_ranges = Window.orderBy(_BUCKET).rowsBetween(*exclusive)
     offsets = sizes.select(
         _BUCKET,
@@ -87,9 +89,10 @@ def number_rows(df: DataFrame, order_col: str, rank_col: str | None = None,
 
 
 def assign_keys(df: DataFrame, order_col: str, out_col: str, start: int = 1,
-                buckets: int = 1) -> DataFrame:
+                buckets: int = 1, unique: bool = False) -> DataFrame:
     """Add ``out_col`` = ``start - 1`` + dense rank of ``order_col`` ascending."""
-    return number_rows(df, order_col, rank_col=out_col, start=start, buckets=buckets)
+    return number_rows(df, order_col, rank_col=out_col, start=start, buckets=buckets,
+                       unique=unique)
 
 
 def prefix_offsets(df: DataFrame, order_col: str, weight_col: str, out_col: str,
@@ -100,7 +103,7 @@ def prefix_offsets(df: DataFrame, order_col: str, weight_col: str, out_col: str,
     receipt's first line id is the running count of lines before it.
     """
     return number_rows(df, order_col, weight_col=weight_col, before_col=out_col,
-                       buckets=buckets)
+                       buckets=buckets, unique=True)
 
 
 def default_buckets(df: DataFrame) -> int:
