@@ -416,17 +416,20 @@ def approx_heavy_hitter_products(spark, root):
 
 def frequent_itemsets(spark, root):
     d = _data(spark, root)
-    return analytics.frequent_itemsets(d.receipt_item, d.receipt, d.product)
+    return analytics.frequent_itemsets(d.receipt_item, d.receipt, d.product,
+                                       stage=_checkpointed)
 
 
 def association_rules(spark, root):
     d = _data(spark, root)
-    return analytics.association_rules(d.receipt_item, d.receipt, d.product)
+    return analytics.association_rules(d.receipt_item, d.receipt, d.product,
+                                       stage=_checkpointed)
 
 
 def product_pair_affinity(spark, root):
     d = _data(spark, root)
-    return analytics.product_pair_affinity(d.receipt_item, d.receipt, d.product)
+    return analytics.product_pair_affinity(d.receipt_item, d.receipt, d.product,
+                                           stage=_checkpointed)
 
 
 def forecast_daily_units(spark, root):

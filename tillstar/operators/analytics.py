@@ -108,22 +108,31 @@ def _fp_growth(baskets: DataFrame, min_support: float, min_confidence: float = 0
 
 
 def frequent_itemsets(items: DataFrame, receipt: DataFrame, product: DataFrame,
-                      min_support: float = 0.01) -> DataFrame:
-    """All product sets on at least ``min_support`` of receipts with lines."""
+                      min_support: float = 0.01, stage=None) -> DataFrame:
+    """All product sets on at least ``min_support`` of receipts with lines.
+
+    ``stage(df, name)``, when given, materializes the product sets of the
+    receipts (read by the count and by every FP-Growth pass) and the
+    frequent sets, which later uses would otherwise mine again.
+    """
     baskets = receipt_baskets(items, receipt, product)
+    if stage is not None:
+        baskets = stage(baskets, "receipt_baskets")
     n = baskets.count()
     sets = _fp_growth(baskets, min_support).freqItemsets
-    return sets.filter(F.col("freq") >= F.lit(Decimal(str(min_support))) * F.lit(n)).select(
+    out = sets.filter(F.col("freq") >= F.lit(Decimal(str(min_support))) * F.lit(n)).select(
         F.array_sort("items").cast("array<bigint>").alias("items"),
         F.col("freq").cast("bigint").alias("receipts"),
         (F.col("freq") / F.lit(n)).cast("double").alias("support"),
     )
+    return stage(out, "frequent_itemsets") if stage is not None else out
 
 
 def association_rules(items: DataFrame, receipt: DataFrame, product: DataFrame,
-                      min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
+                      min_support: float = 0.01, min_confidence: float = 0.2,
+                      stage=None) -> DataFrame:
     """Rules X -> y from the frequent sets, with support, confidence and lift."""
-    sets = frequent_itemsets(items, receipt, product, min_support)
+    sets = frequent_itemsets(items, receipt, product, min_support, stage=stage)
     # Frequent sets are few (bounded by the support threshold); rules are derived
     # by joining each set of two or more products to its subsets without one item.
     big = sets.filter(F.size("items") >= 2).select(
@@ -148,9 +157,9 @@ def association_rules(items: DataFrame, receipt: DataFrame, product: DataFrame,
 
 
 def product_pair_affinity(items: DataFrame, receipt: DataFrame, product: DataFrame,
-                          min_support: float = 0.001) -> DataFrame:
+                          min_support: float = 0.001, stage=None) -> DataFrame:
     """Pairs of products bought together often: support, confidences and lift."""
-    sets = frequent_itemsets(items, receipt, product, min_support)
+    sets = frequent_itemsets(items, receipt, product, min_support, stage=stage)
     pairs = sets.filter(F.size("items") == 2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
         "receipts", "support",
