@@ -60,6 +60,8 @@ CASES = {
                                 reports.PROMOTION_EFFECTIVENESS_SQL),
     "discount_share_by_category": (catalog.discount_share_by_category,
                                    reports.DISCOUNT_SHARE_BY_CATEGORY_SQL),
+    "cashier_discount_share": (catalog.cashier_discount_share,
+                               reports.CASHIER_DISCOUNT_SHARE_SQL),
     "cashier_store_check": (catalog.cashier_store_check, quality.CASHIER_STORE_CHECK_SQL),
     "primary_key_check": (catalog.primary_key_check, quality.primary_key_check_sql()),
     "foreign_key_check": (catalog.foreign_key_check, quality.foreign_key_check_sql()),

@@ -65,6 +65,11 @@ def synced_line_count(spark, root):
     return reports.synced_line_count(d.receipt_item, d.receipt)
 
 
+def cashier_discount_share(spark, root):
+    d = _data(spark, root)
+    return reports.cashier_discount_share(d.receipt_item, d.receipt)
+
+
 def daily_store_sales(spark, root):
     d = _data(spark, root)
     return reports.daily_store_sales(d.receipt, d.receipt_item)
@@ -171,6 +176,10 @@ def late_basket_report(spark, root):
     return baskets.late_basket_report(_data(spark, root).basket)
 
 
+def till_delay_by_store(spark, root):
+    return baskets.till_delay_by_store(_data(spark, root).basket)
+
+
 def rebuild_baskets(spark, root):
     d = _data(spark, root)
     return replay.rebuild_baskets(d.receipt, d.receipt_item)
