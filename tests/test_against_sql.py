@@ -62,6 +62,7 @@ CASES = {
                                    reports.DISCOUNT_SHARE_BY_CATEGORY_SQL),
     "cashier_discount_share": (catalog.cashier_discount_share,
                                reports.CASHIER_DISCOUNT_SHARE_SQL),
+    "store_monthly_growth": (catalog.store_monthly_growth, reports.STORE_MONTHLY_GROWTH_SQL),
     "cashier_store_check": (catalog.cashier_store_check, quality.CASHIER_STORE_CHECK_SQL),
     "primary_key_check": (catalog.primary_key_check, quality.primary_key_check_sql()),
     "foreign_key_check": (catalog.foreign_key_check, quality.foreign_key_check_sql()),

@@ -70,6 +70,11 @@ def cashier_discount_share(spark, root):
     return reports.cashier_discount_share(d.receipt_item, d.receipt)
 
 
+def store_monthly_growth(spark, root):
+    d = _data(spark, root)
+    return reports.store_monthly_growth(d.receipt_item, d.receipt)
+
+
 def daily_store_sales(spark, root):
     d = _data(spark, root)
     return reports.daily_store_sales(d.receipt, d.receipt_item)
