@@ -109,3 +109,46 @@ def prefix_offsets(df: DataFrame, order_col: str, weight_col: str, out_col: str,
 def default_buckets(df: DataFrame) -> int:
     """One key range per shuffle partition of the session."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+
+
+def number_within(df: DataFrame, group_col: str, order_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in its group by ``order_col``.
+
+    ``order_col`` must be unique within a group and ``group_col`` non-NULL.
+    Unlike a window per group, a group holding a large share of all rows is
+    not gathered into one task: rows are range-partitioned on
+    ``(group_col, order_col)`` (sampled bounds split a large group), sorted
+    within partitions and given their position there, and that result is
+    checkpointed into the shared folder; each partition's offset comes from
+    one count per partition, and each group's first global position from a
+    minimum per group, which combines map-side.
+    """
+    ranged = (
+        df.repartitionByRange(group_col, order_col)
+        .sortWithinPartitions(group_col, order_col)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1))
+    )
+    # Positions hold only for the partitioning that produced them, and the
+    # uses below may be planned and coalesced apart: materialize them once.
+    from tillstar.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the offsets table is as small as the partition count.
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    placed = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        "_global", F.col("_offset") + F.col("_pos"))
+    first = placed.groupBy(group_col).agg(F.min("_global").alias("_first"))
+    return placed.join(first, group_col).withColumn(
+        out_col, (F.col("_global") - F.col("_first") + 1).cast("int")
+    ).drop("_mid", "_part", "_pos", "_offset", "_global", "_first")

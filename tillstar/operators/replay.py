@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import text
+from tillstar.functions import keys, text
 from tillstar.operators.common import distinct_lines
 
 
@@ -60,19 +60,20 @@ group by all
 def receipt_journal(receipt: DataFrame, items: DataFrame, product: DataFrame) -> DataFrame:
     """The till journal: one message per stored line and one per receipt total.
 
-    Lines are numbered within their receipt in ``receipt_item_id`` order;
-    the numbering window holds one receipt's lines, after the shuffle by
-    ``receipt_id`` that also collapses copies and joins the receipt.
+    Lines are numbered within their receipt in ``receipt_item_id`` order by
+    ``keys.number_within``, which spreads a receipt with very many lines over
+    several tasks instead of holding it in one window.
     """
-    lines = distinct_lines(items).join(receipt.select("receipt_id"), "receipt_id").join(
-        product.select("product_id", "product_name"), "product_id", "left")
-    w = Window.partitionBy("receipt_id").orderBy("receipt_item_id")
+    lines = keys.number_within(
+        distinct_lines(items).join(receipt.select("receipt_id"), "receipt_id").join(
+            product.select("product_id", "product_name"), "product_id", "left"),
+        "receipt_id", "receipt_item_id", "line_no")
     amount = F.coalesce(F.col("new_total_price"), F.col("total_price").cast("decimal(24,9)"))
     discounted = F.col("new_total_price").isNotNull()
     shown = text.decimal_text(amount)
     line_rows = lines.select(
         "receipt_id",
-        F.row_number().over(w).cast("int").alias("line_no"),
+        "line_no",
         "product_name",
         "quantity",
         amount.alias("amount"),
