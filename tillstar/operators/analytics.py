@@ -90,13 +90,15 @@ from c, m where c.product_id is not null and c.n >= 0.01 * m.m
 
 
 def receipt_baskets(items: DataFrame, receipt: DataFrame, product: DataFrame) -> DataFrame:
-    """One row per existing receipt with lines: the set of known products on it."""
+    """One row per existing receipt with lines: the set of known products on it.
+
+    The set is built while aggregating (map-side too), so a receipt holds at
+    most one entry per catalogue product however many lines it has.
+    """
     known = product.select("product_id", F.lit(True).alias("_known"))
     lines = lines_on_receipts(items, receipt).join(known, "product_id", "left")
     return lines.groupBy("receipt_id").agg(
-        F.array_sort(
-            F.array_distinct(F.collect_list(F.when(F.col("_known"), F.col("product_id"))))
-        ).alias("items")
+        F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("product_id")))).alias("items")
     )
 
 
