@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +15,23 @@ from tillstar.sources.tables import new_run_dir, table_path
 BROADCAST_BYTES = 64 << 20
 
 
+# Applications whose executors have been given this package.
+_SHARED: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to executors, which may have been started without it."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHARED:
+        package = Path(__file__).parents[1]
+        context.addPyFile(shutil.make_archive(
+            f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name))
+        _SHARED.add(context.applicationId)
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One text table with the columns its files hold."""
+    share_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 

@@ -32,7 +32,7 @@ from tillstar.sources.tables import new_run_dir
 BLOCK_IDS = 1 << 16
 END_ID = 2
 # Words whose ids a worker remembers; beyond that it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
 
 BLOCKS = ("part long, block long, before long, n_ids long, planes array<binary>, "
