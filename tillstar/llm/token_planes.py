@@ -148,15 +148,17 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     """Write the ids of all ``documents`` (doc_id, text) in order of doc_id under ``path``.
 
     A null text counts as empty and gives the end id alone.  Rows with equal
-    doc_id stay in order of their text; rows without doc_id come first.  The
+    doc_id follow a hash of their text; rows without doc_id come first.  The
     tokenizer must drop white space.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (documents.select("doc_id", "text").repartitionByRange(parts, "doc_id", "text")
-              .sortWithinPartitions("doc_id", "text")
+    # Spark samples the range keys on the driver, so they are numbers, not texts.
+    blocks = (documents.select("doc_id", "text").repartitionByRange(
+        parts, "doc_id", F.xxhash64("text"))
+              .sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
               .mapInArrow(partial(_write_blocks, tokenizer_json=tokenizer_json, end_id=end_id,
                                   block_ids=block_ids, bits=bits), BLOCKS))
     # Planes are compressed already.
