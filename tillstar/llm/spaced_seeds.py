@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.staging import broadcast_if_small, read
+from tillstar.llm.staging import broadcast_if_small, read, staged
 
 # Five words under each mask; the replaced word may stand under either zero.
 MASKS = ("110111", "111011")
@@ -119,9 +119,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, masks=MASKS,
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no passage of the benchmark."""
-    return documents.join(
-        benchmark_overlaps(documents, benchmark).select("doc_id").distinct(), "doc_id",
-        "left_anti").select(documents.columns)
+    found = staged(benchmark_overlaps(documents, benchmark).select("doc_id").distinct(), "overlaps")
+    return documents.join(broadcast_if_small(found, F.lit(16)), "doc_id", "left_anti").select(
+        documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
