@@ -26,7 +26,7 @@ from tillstar.llm.staging import broadcast_if_small, read, staged
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 # Documents that one flight of the cube method runs over; a larger source takes several.
-FLIGHT_ROWS = 20_000
+FLIGHT_ROWS = 2_000
 _SURE = 1e-9
 
 
