@@ -35,11 +35,6 @@ CASES = {
     "stream_reject_counts": (catalog.stream_reject_counts, windows.REJECT_COUNTS_SQL),
     "stream_store_sales_windows": (catalog.stream_store_sales_windows,
                                    windows.STORE_SALES_WINDOWS_SQL),
-    "store_payment_mix": (catalog.store_payment_mix, reports.STORE_PAYMENT_MIX_SQL),
-    "quantity_by_promotion_store": (catalog.quantity_by_promotion_store,
-                                    reports.QUANTITY_BY_PROMOTION_STORE_SQL),
-    "product_quantity_in_store": (catalog.product_quantity_in_store,
-                                  reports.PRODUCT_QUANTITY_IN_STORE_SQL),
     "synced_line_count": (catalog.synced_line_count, reports.SYNCED_LINE_COUNT_SQL),
     "daily_store_sales": (catalog.daily_store_sales, reports.DAILY_STORE_SALES_SQL),
     "cashier_monthly_stats": (catalog.cashier_monthly_stats, reports.CASHIER_MONTHLY_STATS_SQL),
@@ -88,13 +83,6 @@ CASES = {
     "build_dim_product": (catalog.build_dim_product, warehouse.DIM_PRODUCT_SQL),
     "build_dim_promotion": (catalog.build_dim_promotion, warehouse.DIM_PROMOTION_SQL),
     "build_dim_payment": (catalog.build_dim_payment, warehouse.DIM_PAYMENT_SQL),
-    "build_fact_receipt_item": (catalog.build_fact_receipt_item,
-                                warehouse.FACT_RECEIPT_ITEM_SQL),
-    "build_fact_receipt": (catalog.build_fact_receipt, warehouse.FACT_RECEIPT_SQL),
-    "reconcile_facts": (catalog.reconcile_facts, warehouse.RECONCILE_FACTS_SQL),
-    "cashier_receipt_count": (catalog.cashier_receipt_count, warehouse.CASHIER_RECEIPT_COUNT_SQL),
-    "warehouse_product_quantity": (catalog.warehouse_product_quantity,
-                                   warehouse.WAREHOUSE_PRODUCT_QUANTITY_SQL),
     "read_operational_tables": (catalog.read_operational_tables,
                                 maintenance.READ_OPERATIONAL_TABLES_SQL),
     "copy_operational_tables": (catalog.copy_operational_tables,

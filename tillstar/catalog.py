@@ -10,10 +10,14 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators import (
     analytics,
+    assortment,
     baskets,
     corrections,
     promotions,
@@ -174,7 +178,9 @@ def reject_baskets(spark, root):
 
 
 def ingest_receipts(spark, root):
-    return jobs.run_ingest(_data(spark, root)).accepted
+    out = jobs.run_ingest(_data(spark, root))
+    out.run.publish()
+    return out.accepted
 
 
 def late_basket_report(spark, root):
@@ -195,6 +201,34 @@ def receipt_journal(spark, root):
     return replay.receipt_journal(d.receipt, d.receipt_item, d.product)
 
 
+def receipt_journal_messages(spark, root):
+    d = _data(spark, root)
+    return replay.till_messages(d.receipt, d.receipt_item, d.product)
+
+
+def abc_product_classes(spark, root):
+    d = _data(spark, root)
+    return assortment.abc_product_classes(d.product, d.receipt_item, d.receipt)
+
+
+def product_price_history(spark, root):
+    d = _data(spark, root)
+    return assortment.product_price_history(d.receipt_item, d.receipt)
+
+
+def standardise_master_names(spark, root):
+    d = _data(spark, root)
+    run = Run(spark, name="names")
+    changes = []
+    for name, columns in assortment.NAME_COLUMNS.items():
+        table, changed = assortment.standard_names(d.table(name), name, columns)
+        run.write(table, name)
+        changes.append(changed)
+    report = run.write(reduce(DataFrame.union, changes), "name_change")
+    run.publish()
+    return report
+
+
 # Quality -------------------------------------------------------------------
 
 def cashier_store_check(spark, root):
@@ -274,8 +308,12 @@ def remap_promotion(spark, root):
 
 def reassign_cashiers(spark, root):
     d = _data(spark, root)
-    receipts, _ = corrections.reassign_cashiers(d.receipt, d.employee)
-    return receipts
+    receipts, refused = corrections.reassign_cashiers(d.receipt, d.employee)
+    run = Run(spark, name="cashiers")
+    run.write(refused, "refused_receipt")
+    written = run.write(receipts, "receipt")
+    run.publish()
+    return written
 
 
 def touch_updated(spark, root):
@@ -341,6 +379,11 @@ def _checkpointed(df, name):
     return df.checkpoint()
 
 
+def build_dim_date(spark, root):
+    d = _data(spark, root)
+    return warehouse.build_dim_date(spark, *warehouse.sale_period(d.receipt, d.receipt_item))
+
+
 def build_fact_receipt_item(spark, root):
     d = _data(spark, root)
     return warehouse.build_fact_receipt_item(d.receipt_item, d.receipt, _dims(d),
@@ -356,9 +399,10 @@ def build_fact_receipt(spark, root):
 def reconcile_facts(spark, root):
     d = _data(spark, root)
     dims = _dims(d)
+    # Fact keys play no part here, so the measured rows need no numbering.
     return warehouse.reconcile_facts(
-        warehouse.build_fact_receipt_item(d.receipt_item, d.receipt, dims, stage=_checkpointed),
-        warehouse.build_fact_receipt(d.receipt_item, d.receipt, dims, stage=_checkpointed),
+        warehouse.measure_receipt_items(d.receipt_item, d.receipt, dims),
+        warehouse.measure_receipts(d.receipt_item, d.receipt, dims),
     )
 
 
@@ -366,19 +410,18 @@ def cashier_receipt_count(spark, root):
     d = _data(spark, root)
     dims = _dims(d)
     return warehouse.cashier_receipt_count(
-        warehouse.build_fact_receipt(d.receipt_item, d.receipt, dims, stage=_checkpointed),
-        dims.dim_cashier
+        warehouse.measure_receipts(d.receipt_item, d.receipt, dims), dims.dim_cashier
     )
 
 
 def warehouse_product_quantity(spark, root):
     d = _data(spark, root)
     dims = _dims(d)
+    product = warehouse.CARRIER_BAG
+    lines = d.receipt_item.where(F.col("product_id") == product)
     return warehouse.warehouse_product_quantity(
-        warehouse.build_fact_receipt_item(d.receipt_item, d.receipt, dims, stage=_checkpointed),
-        dims.dim_product,
-        d.receipt,
-    )
+        warehouse.measure_receipt_items(lines, d.receipt, dims), dims.dim_product, d.receipt,
+        product)
 
 
 def refresh_warehouse(spark, root):

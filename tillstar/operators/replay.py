@@ -100,6 +100,23 @@ def receipt_journal(receipt: DataFrame, items: DataFrame, product: DataFrame) ->
     return line_rows.unionByName(totals)
 
 
+def till_messages(receipt: DataFrame, items: DataFrame, product: DataFrame) -> DataFrame:
+    """The till journal in the tills' own (Serbian) wording, numbers without trailing zeros."""
+    def shown(c: str):
+        return F.coalesce(text.decimal_text(F.col(c)), F.lit(""))
+
+    rows = receipt_journal(receipt, items, product)
+    line = F.concat(
+        F.lit("Uspesno ste uneli proizvod "), F.coalesce("product_name", F.lit("")),
+        F.lit(", kolicina "), F.coalesce(F.col("quantity").cast("string"), F.lit("")),
+        F.when(F.col("discounted"), ", ukupna cena sa popustom: ").otherwise(", ukupna cena: "),
+        shown("amount"), F.lit(" dinara."))
+    total = F.concat(F.lit("Ukupan iznos racuna broj "), F.col("receipt_id").cast("string"),
+                     F.lit(" je "), shown("amount"), F.lit(" dinara."))
+    return rows.select("receipt_id", "line_no",
+                       F.when(F.col("line_no") == 0, total).otherwise(line).alias("message"))
+
+
 RECEIPT_JOURNAL_SQL = """
 with ri as (select distinct * from receipt_item)
 select ri.receipt_id,

@@ -30,17 +30,21 @@ class IngestRun:
 
 def run_ingest(data: SalesData, run: Run | None = None, basket: DataFrame | None = None,
                receipt: DataFrame | None = None, receipt_item: DataFrame | None = None,
-               as_of: dt.datetime | None = None) -> IngestRun:
+               as_of: dt.datetime | None = None, previous: Run | None = None) -> IngestRun:
     """Ingest baskets and write new headers, new lines, rejects and the accepted list.
 
-    Requests already recorded in an earlier run of the same folder are not
-    recorded again: a restarted run skips the stage once it is marked done.
+    A restarted run skips the stage once it is marked done.  ``previous`` is
+    the run before this one: requests that it or its predecessors decided are
+    left out, so a till's request is recorded once however often it is read.
     """
     run = run or Run(data.spark, name="ingest")
     receipt = receipt if receipt is not None else data.table("receipt")
     receipt_item = receipt_item if receipt_item is not None else data.table("receipt_item")
     basket = basket if basket is not None else data.table("basket")
     if not run.done("ingest"):
+        decided = previous.read("processed_request") if previous else None
+        if decided is not None:
+            basket = basket.join(decided, "request_id", "left_anti").select(basket.columns)
         first_receipt, first_line = baskets.next_ids(receipt, receipt_item)
         out = baskets.ingest_receipts(
             basket, data.master("store"), data.master("employee"), data.master("payment"),
@@ -52,6 +56,9 @@ def run_ingest(data: SalesData, run: Run | None = None, basket: DataFrame | None
         run.write(out.receipts, "new_receipt")
         run.write(out.lines, "new_receipt_item")
         run.write(out.rejects, "rejects")
+        now = run.read("accepted").select("request_id").union(
+            run.read("rejects").select("request_id"))
+        run.write(now if decided is None else now.union(decided), "processed_request")
         run.mark("ingest")
     return IngestRun(run.read("accepted"), run.read("new_receipt"),
                      run.read("new_receipt_item"), run.read("rejects"), run)
@@ -68,7 +75,11 @@ class EditRun:
 def run_receipt_edits(receipt: DataFrame, receipt_item: DataFrame, receipt_edit: DataFrame,
                       employee: DataFrame, run: Run,
                       already_applied: DataFrame | None = None) -> EditRun:
-    """Apply edits, drop lines of deleted receipts, and write both tables and outcomes."""
+    """Apply edits, drop lines of deleted receipts, and write both tables and outcomes.
+
+    ``processed_edit`` lists every edit decided so far; the next run passes it
+    as ``already_applied``, so that no edit is applied twice.
+    """
     if not run.done("edits"):
         result = edits.apply_receipt_edits(receipt, receipt_edit, employee, already_applied,
                                            stage=lambda df, name: run.write(df, name))
@@ -78,6 +89,10 @@ def run_receipt_edits(receipt: DataFrame, receipt_item: DataFrame, receipt_edit:
         run.write(receipt_item.join(deleted, "receipt_id", "left_anti")
                   .select(*receipt_item.columns), "receipt_item")
         run.write(result.outcomes, "edit_outcome")
+        seen = run.read("edit_outcome").select("edit_id")
+        if already_applied is not None:
+            seen = seen.union(already_applied.select("edit_id")).distinct()
+        run.write(seen, "processed_edit")
         run.mark("edits")
     return EditRun(run.read("receipt", schemas.RECEIPT),
                    run.read("receipt_item", schemas.RECEIPT_ITEM),

@@ -22,17 +22,26 @@ from tillstar.sources.tables import SalesData
 
 
 def nightly_close(data: SalesData, run: Run | None = None,
-                  as_of: dt.datetime | None = None) -> DataFrame:
-    """Run the close and return rows per stage."""
+                  as_of: dt.datetime | None = None, previous: Run | None = None) -> DataFrame:
+    """Run the close and return rows per stage.
+
+    ``previous`` is the run of the night before.  Its receipts and lines are
+    the starting point, and what it decided on baskets and edits stands.
+    """
     run = run or Run(data.spark, name="close")
-    ingested = jobs.run_ingest(data, run, as_of=as_of)
+    receipt, items = data.table("receipt"), data.table("receipt_item")
+    if previous:
+        receipt = previous.read("receipt", schemas.RECEIPT)
+        items = previous.read("receipt_item", schemas.RECEIPT_ITEM)
+    ingested = jobs.run_ingest(data, run, receipt=receipt, receipt_item=items, as_of=as_of,
+                               previous=previous)
     if not run.done("combine"):
         run.write(
-            data.table("receipt").unionByName(ingested.receipt.select(*schemas.RECEIPT.fieldNames())),
+            receipt.unionByName(ingested.receipt.select(*schemas.RECEIPT.fieldNames())),
             "combined_receipt",
         )
         run.write(
-            data.table("receipt_item").unionByName(
+            items.unionByName(
                 ingested.receipt_item.select(*schemas.RECEIPT_ITEM.fieldNames())
             ),
             "combined_receipt_item",
@@ -42,12 +51,13 @@ def nightly_close(data: SalesData, run: Run | None = None,
         run.read("combined_receipt", schemas.RECEIPT),
         run.read("combined_receipt_item", schemas.RECEIPT_ITEM),
         data.table("receipt_edit"), data.master("employee"), run,
+        previous.read("processed_edit") if previous else None,
     )
     small = all(data.is_small(t) for t in schemas.MASTER_TABLES)
     refresh_warehouse(
         data.master("store"), data.master("employee"), data.master("payment"),
         data.master("promotion"), data.master("product"), edited.receipt, edited.receipt_item,
-        run, small_masters=small,
+        run, small_masters=small, publish=False,
     )
     counts = [
         ("accepted", ingested.accepted.count()),

@@ -49,15 +49,18 @@ def _check(written: dict[str, DataFrame]) -> list[str]:
 
 def refresh_warehouse(store: DataFrame, employee: DataFrame, payment: DataFrame,
                       promotion: DataFrame, product: DataFrame, receipt: DataFrame,
-                      receipt_item: DataFrame, run: Run, small_masters: bool = False,
-                      start: dt.date = warehouse.CALENDAR_START,
-                      end: dt.date = warehouse.CALENDAR_END) -> DataFrame:
+                      receipt_item: DataFrame, run: Run, small_masters: bool = False, publish: bool = True,
+                      start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
     """Rebuild all eight warehouse tables into ``run`` and report rows per table.
 
     Dimensions are written first; the facts are then built against the
     written dimensions.  Keys and references are checked before the run is
-    published, and a failed check raises without publishing.
+    published, and a failed check raises without publishing.  ``publish=False``
+    leaves that to a caller with more to write.
     """
+    if start is None or end is None:
+        start, end = warehouse.sale_period(receipt, receipt_item)
     dims = warehouse.Dimensions(store, employee, product, promotion, payment, start, end,
                                 small=small_masters)
     written = {}
@@ -99,5 +102,6 @@ def refresh_warehouse(store: DataFrame, employee: DataFrame, payment: DataFrame,
         counts, "table_name string, source_rows bigint, loaded_rows bigint"
     )
     report = run.write(report_df, "load_report")
-    run.publish()
+    if publish:
+        run.publish()
     return report
