@@ -158,3 +158,13 @@ def test_copy_round_trip_and_schema_checks(spark, data, data_root):
         bad.write(df, name)
     with pytest.raises(TypeError, match="store"):
         maintenance.read_operational_tables(spark, bad.root)
+
+
+def test_a_second_night_records_no_sale_and_no_edit_twice(spark, data):
+    first, second = _run(spark, "one"), _run(spark, "two")
+    before = {r.stage: r.rows for r in nightly.nightly_close(data, first).collect()}
+    after = {r.stage: r.rows for r in nightly.nightly_close(data, second, previous=first).collect()}
+    assert before["accepted"] > 0 and after["accepted"] == after["rejected"] == 0
+    assert {k: v for k, v in after.items() if k not in ("accepted", "rejected")} == {
+        k: v for k, v in before.items() if k not in ("accepted", "rejected")}
+    assert_same_rows(second.read("receipt").collect(), first.read("receipt").collect())

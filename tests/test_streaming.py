@@ -115,3 +115,17 @@ def test_very_late_baskets_are_not_counted(spark, data):
     got = {(r.store_id, r.baskets, r.items) for r in
            stream_windows.store_sales_windows(m.baskets(spark, rows)).collect()}
     assert got == {(1, 2, 3), (2, 1, 0)}
+
+
+def test_a_till_clock_running_ahead_costs_no_other_basket(spark):
+    m = Masters(spark)
+    src, sink, cp = _dirs()
+    sale = dt.datetime(2024, 6, 26, 12, 30)
+    rows = [basket_row(i, 1, 1, 1, sale + dt.timedelta(hours=i), [(1, 1)]) for i in range(9)]
+    rows.append(basket_row(99, 1, 1, 1, dt.datetime(2030, 1, 1), [(1, 1)], sale))
+    basket = m.baskets(spark, rows)
+    _split(basket, "received_at", 3, src)
+    stream_windows.start_store_sales_windows(spark, src, sink, cp, max_files_per_trigger=1).awaitTermination()
+    got = stream_windows.window_counts(spark, sink).collect()
+    assert len(got) == 10
+    assert_same_rows(got, stream_windows.store_sales_windows(basket).collect())

@@ -28,11 +28,3 @@ def full_name(first: Column, last: Column) -> Column:
     return F.when(first.isNull() & last.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat_ws(" ", first, last)
     )
-
-
-def like_any(text: Column, needles: list[str]) -> Column:
-    """True when ``text`` contains any of ``needles`` (case-sensitive)."""
-    test = F.lit(False)
-    for needle in needles:
-        test = test | text.contains(needle)
-    return test

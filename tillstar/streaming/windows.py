@@ -3,10 +3,11 @@
 ``store_sales_windows`` is a Structured Streaming aggregation: baskets are
 counted per store in tumbling hours of sale time, a basket counts only if it
 reached the server within 24 hours of its window's end, and copies are
-collapsed within the watermark.  Because tills deliver in arrival order and
-sale time never follows arrival, a watermark of 25 hours on sale time never
-drops a basket that the 24-hour rule keeps, and it lets Spark close windows
-and free their state.  The same function runs on a static DataFrame.
+collapsed within the watermark.  The watermark follows the earlier of sale
+and arrival time, so a till whose clock runs ahead moves it no further than
+the arrivals do and costs no other basket.  Tills deliver in arrival order;
+25 hours then keep every basket that the 24-hour rule keeps, and let Spark
+free the state of old windows.  The same function runs on a static DataFrame.
 
 Reject counts per hour of arrival need the full basket validation, so they
 use ``foreachBatch``: each micro-batch validates the requests it sees for
@@ -42,16 +43,20 @@ def store_sales_windows(basket: DataFrame, lateness: dt.timedelta = LATENESS) ->
                 <= F.col("_w.end") + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
     )
     if basket.isStreaming:
-        b = b.withWatermark("_ts", WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
+        b = b.withColumn("_clock", F.least("_ts", F.col("received_at").cast("timestamp")))
+        b = b.withWatermark("_clock", WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
+        b = b.withColumn("_hour", F.window("_clock", "1 hour"))
     else:
         b = b.dropDuplicates(["request_id"])
     n_items = F.when(F.col("items").isNull(), 0).otherwise(F.size("items"))
-    return b.groupBy("store_id", "_w").agg(
+    # A stream's state goes by the hour of the clock; window_counts adds these hours up.
+    hours = ["_hour"] if basket.isStreaming else []
+    return b.groupBy("store_id", "_w", *hours).agg(
         F.count(F.lit(1)).cast("bigint").alias("baskets"),
         F.sum(n_items).cast("bigint").alias("items"),
     ).select(
         "store_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"),
-        "baskets", "items",
+        "baskets", "items", *[F.col("_hour.start").alias("clock_hour") for _ in hours],
     )
 
 
@@ -82,15 +87,16 @@ def start_store_sales_windows(spark, source: str, sink_root: str, checkpoint: st
 
 
 def window_counts(spark, sink_root: str) -> DataFrame:
-    """Newest emitted version of each (store, window) row."""
+    """Counts per store and window, from the newest emitted version of each row."""
     rows = BatchSink(spark, sink_root).read("windows")
     if rows is None:
         return spark.createDataFrame(
             [], "store_id bigint, window_start timestamp_ntz, baskets bigint, items bigint")
     # One row per window and batch that updated it: each group is small.
-    w = Window.partitionBy("store_id", "window_start").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).select(
-        "store_id", "window_start", "baskets", "items")
+    w = Window.partitionBy("store_id", "window_start", "clock_hour").orderBy(F.desc("batch_id"))
+    newest = rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
+    return newest.groupBy("store_id", "window_start").agg(
+        F.sum("baskets").alias("baskets"), F.sum("items").alias("items"))
 
 
 class RejectBatches:
