@@ -15,9 +15,11 @@ writes both, so a repeated or lost task leaves no half-written file.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ END_ID = 2
 # Words whose ids a worker remembers; beyond that it starts anew.
 _REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
+_WORDS_AT_ONCE = 256
 
 BLOCKS = ("part long, block long, before long, n_ids long, planes array<binary>, "
           "documents array<struct<doc_id: long, n_tokens: long>>")
@@ -52,23 +55,53 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        # Whether an id ends a word, where the tokenizer marks that.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        for token, i in vocabulary.items() if suffix else ():
+            self.ends[i] = token.endswith(suffix)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
+        """The ids of each word; those of letters alone are encoded many at once, which is faster."""
+        out, rest = {}, []
+        plain: list[bytes] = []
+        for w in words:
+            (plain if self.ends is not None and w.decode().isalpha() else rest).append(w)
+        groups = [plain[i:i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._ids([b" ".join(g).decode() for g in groups])):
+            row = np.array(ids, "<u4")
+            stops = (4 * np.flatnonzero(self.ends[row]) + 4).tolist()
+            # Each word has an end at least; as many ends as words means one each.
+            if len(stops) == len(group):
+                data = row.tobytes()
+                out.update(zip(group, (data[i:k] for i, k in zip([0, *stops], stops))))
+            else:
+                rest += group
+        found = self._ids([w.decode() for w in rest])
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        stops = list(accumulate(4 * len(ids) for ids in found))
+        out.update(zip(rest, (data[i:k] for i, k in zip([0, *stops], stops))))
+        return out
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.split() for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known = {}
-        new = set().union(*split) - self.known.keys()
         known = self.known
-        short = [w for w in new if len(w) <= _LONGEST_REMEMBERED]
-        known.update(self._learn(short))
-        if len(short) < len(new):
-            known = known | self._learn([w for w in new if len(w) > _LONGEST_REMEMBERED])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        split = [t.split() for t in texts]
+        found = [list(map(known.get, words)) for words in split]
+        gaps = [(words, row, [i for i, ids in enumerate(row) if ids is None])
+                for words, row in zip(split, found) if None in row]
+        learned = self._learn(list({words[i] for words, _, places in gaps for i in places}))
+        for words, row, places in gaps:
+            for i in places:
+                row[i] = learned[words[i]]
+        known.update((w, ids) for w, ids in learned.items() if len(w) <= _LONGEST_REMEMBERED)
+        return [b"".join(row) for row in found]
 
 
 _encoder = lru_cache(maxsize=1)(WordEncoder)
@@ -96,7 +129,7 @@ def from_planes(planes: list[bytes], n_ids: int) -> bytes:
     return np.stack(rows, axis=1).tobytes()
 
 
-def _slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """The texts in runs of about ``most`` bytes, null as empty, with the place of the first."""
     begin, run, size = 0, [], 0
     for i, value in enumerate(column.cast(pa.large_binary())):
