@@ -35,9 +35,10 @@ def count_repeated_words(words: Column, low: Column, high: Column) -> Column:
     """Words inside 3-word windows that occur twice or more in the text.
 
     ``low`` is a mask of enough low bits for any position in the text and
-    ``high`` one of all bits above them but the sign.  Each window becomes one long: its hash above, its position in the low
-    bits.  After sorting, equal windows are neighbours, so the work is that of
-    sorting, however long the text is.
+    ``high`` one of all bits above them but the sign.  Each window becomes one
+    long: its hash above, its position in the low bits.  After sorting, equal
+    windows are neighbours, so the work is that of sorting, however long the
+    text is.
     """
     windows = F.sort_array(F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
@@ -115,24 +116,27 @@ def judge_lines(documents: DataFrame, min_documents: int = LINE_DOCUMENTS,
                 min_share: float = LINE_SHARE, max_removed: float = MAX_REMOVED) -> DataFrame:
     """One row per document with its statistics, what boilerplate held, and the verdict.
 
-    ``documents`` needs unique ``doc_id``, ``text`` and ``source``; other
-    columns are ignored.  Columns: doc_id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, kept, n_removed_lines,
-    removed_letters.  Null and empty texts fail the base rules.
+    ``documents`` needs ``doc_id``, ``text`` and ``source``; other columns are
+    ignored.  Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept, n_removed_lines, removed_letters.  Null
+    and empty texts fail the base rules.  Each row is a document of its own
+    and is judged by its own text, whether its id is null, repeated or neither.
     """
-    stats = staged(text_statistics(documents), "line-quality")
+    # Numbers of rows stay as they are once written.
+    stats = staged(text_statistics(documents).withColumn(
+        "row", F.monotonically_increasing_id()), "line-quality")
     frequent = frequent_lines(stats, min_documents, min_share)
-    lines = stats.select("doc_id", F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host"),
+    lines = stats.select("row", F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host"),
                          F.col("host").isNull().alias("no_host"), F.inline("lines"))
     removed = (lines.join(frequent, ["host", "no_host", "line"])
-               .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_removed_lines"),
-                                      F.sum("letters").alias("removed_letters")))
+               .groupBy("row").agg(F.count(F.lit(1)).alias("n_removed_lines"),
+                                   F.sum("letters").alias("removed_letters")))
     letters = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + x.letters)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         stats.withColumn("letters", letters).drop("lines", "host")
-        .join(removed, "doc_id", "left")
+        .join(removed, "row", "left")
         .na.fill(0, ["n_removed_lines", "removed_letters"])
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed")
