@@ -39,6 +39,17 @@ def test_exact_and_changed_passages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7]
 
 
+def test_blocks_of_the_benchmark_find_the_same(spark):
+    rng = random.Random(4)
+    items = [words(rng, 15) for _ in range(12)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] * 2 + [
+        (None, " ".join(items[0]))], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 9) + w), None) for i, w in enumerate(items)], DOCS)
+    whole = benchmark_overlaps(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in whole} == {(i, i) for i in range(12)} | {(0, None)}
+    assert set(whole) == set(benchmark_overlaps(docs, bench, block_bytes=10_000).collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")

@@ -5,16 +5,18 @@ those under the zeros, so a copied passage still meets the benchmark item
 after single words were replaced.  Hashes at every word of every document are
 looked up among the benchmark's; around each hit the item is laid over the
 document, and the best aligned stretch decides.  Only DataFrame functions are
-used, and the texts are never shuffled while the benchmark's hashes fit a
-broadcast, whose size is measured first.
+used.  The texts are never shuffled: the benchmark is sent to them, in as many
+blocks of bounded size as it fills.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.staging import broadcast_if_small, read, staged
+from tillstar.llm.staging import BROADCAST_BYTES, broadcast_if_small, read, staged
 
 # Five words under each mask; the replaced word may stand under either zero.
 MASKS = ("110111", "111011")
@@ -74,20 +76,38 @@ def best_stretch(equal: Column, min_equal: float) -> Column:
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, masks=MASKS,
-                       min_overlap: int = MIN_OVERLAP, min_equal: float = MIN_EQUAL) -> DataFrame:
+                       min_overlap: int = MIN_OVERLAP, min_equal: float = MIN_EQUAL,
+                       block_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Passages of benchmark items in documents: one row per document and item.
 
     Columns: doc_id, item_id, first_word and n_words of the longest stretch in
     the document (counted as ``plain_words`` splits it, from 0), item_word (where it
     starts in the item) and equal_words.  Null texts, and items shorter than
-    ``min_overlap`` words, match nothing; repeated items are reported each.
+    ``min_overlap`` words, match nothing; a text under several item_ids is
+    reported for each.  The documents are read once for every ``block_bytes``
+    that the benchmark's words and hashes take.
     """
     items = benchmark.select("item_id", F.array_remove(plain_words(F.col("text")), "").alias("words"))
-    items = items.where(F.size("words") >= min_overlap)
-    keys = seed_hits(items, "item_at", masks).withColumnRenamed("words", "item_words")
-    keys = broadcast_if_small(keys, 40 + 16 * F.size("item_words"))
+    items = items.where(F.size("words") >= min_overlap).distinct().withColumn(
+        "item", F.xxhash64("item_id", "words"))
+    # Each word has a row of four numbers for each mask, and its own letters.
+    row_bytes = (64 * len(masks) + 16) * F.size("words") + F.octet_length(F.array_join("words", ""))
+    blocks = -(-(items.agg(F.sum(row_bytes).alias("b")).first().b or 1) // block_bytes)
     docs = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
-    hits = seed_hits(docs, "at", masks).join(keys, "seed")
+    found = [_stretches(docs, items.where(F.pmod("item", F.lit(blocks)) == k), masks, min_overlap, min_equal)
+             for k in range(blocks)]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
+        F.max("stretch").alias("s")).select(
+        "doc_id", "item_id", (-F.col("s.minus_first")).alias("first_word"),
+        F.col("s.n_words").alias("n_words"), F.col("s.item_word").alias("item_word"),
+        F.col("s.equal_words").alias("equal_words"))
+
+
+def _stretches(docs: DataFrame, items: DataFrame, masks, min_overlap: int, min_equal: float) -> DataFrame:
+    """``(doc_id, item_id, stretch)`` around every hit of one block of the benchmark."""
+    keys = seed_hits(items, "item_at", masks).select("seed", "item", "item_at")
+    hits = seed_hits(docs, "at", masks).join(F.broadcast(keys), "seed").join(
+        F.broadcast(items.withColumnRenamed("words", "item_words")), "item")
     # The item's word i lies over the document's word i + shift.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     begin = F.greatest(shift, F.lit(0))
@@ -104,21 +124,20 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, masks=MASKS,
     found = laid.select("doc_id", "item_id", "shift", "skipped", F.explode(F.filter(
         F.array(best_stretch(equal, min_equal)),
         lambda b: b.last - b.first + 1 >= min_overlap)).alias("best"))
-    found = found.select(
+    return found.select(
         "doc_id", "item_id", F.struct(
             length.alias("n_words"),
             (-(F.greatest("shift", F.lit(0)) + F.col("best.first"))).alias("minus_first"),
             (F.col("skipped") + F.col("best.first")).alias("item_word"),
             F.round((F.col("best.score") + cost * length) / (1 + cost)).cast("int")
             .alias("equal_words")).alias("stretch"))
-    return found.groupBy("doc_id", "item_id").agg(F.max("stretch").alias("s")).select(
-        "doc_id", "item_id", (-F.col("s.minus_first")).alias("first_word"),
-        F.col("s.n_words").alias("n_words"), F.col("s.item_word").alias("item_word"),
-        F.col("s.equal_words").alias("equal_words"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no passage of the benchmark."""
+    """The documents, with all their columns, that hold no passage of the benchmark.
+
+    Rows without doc_id stay.
+    """
     found = staged(benchmark_overlaps(documents, benchmark).select("doc_id").distinct(), "overlaps")
     return documents.join(broadcast_if_small(found, F.lit(16)), "doc_id", "left_anti").select(
         documents.columns)
