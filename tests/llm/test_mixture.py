@@ -6,7 +6,7 @@ import random
 
 from tillstar.llm import mixture
 
-DOCS = "doc_id long, text string, source string, size string"
+DOCS = "doc_id long, text string, source string, copies string"
 
 
 def test_flight_keeps_counts_and_sizes():

@@ -63,5 +63,15 @@ def test_chains_in_sliced_shards_stay_connected(spark):
     assert {v: roots.get(v, v) for v in values} == expected
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    other = " ".join(f"v{i}" for i in range(50))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, None), (3, other, "b"), (None, other, "c")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, DOCS))
+    assert kept.columns == ["doc_id", "text", "component_id"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, text, "a"), (3, other, "b"), (None, other, "c")], key=str)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0

@@ -175,10 +175,12 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_RE
 def mixed_documents(documents: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``documents`` as the mix takes them: each row as often as its copies say."""
     copies = staged(mix_sources(documents, weights, max_repeats).where("copies > 0").select(
-        "doc_id", F.col("copies").alias("_copies")), "mixture")
-    taken = documents.join(broadcast_if_small(copies, F.lit(24)), "doc_id")
-    return taken.withColumn("_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast(
-        "int")))).select(documents.columns)
+        "doc_id", "copies"), "mixture")
+    # All columns travel in one struct, so none can clash with ``copies``.
+    taken = documents.select("doc_id", F.struct("*").alias("document")).join(
+        broadcast_if_small(copies, F.lit(24)), "doc_id")
+    return taken.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast(
+        "int")))).select("document.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -181,11 +181,27 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
 
 def first_of_each_group(documents: DataFrame, width: int = SHINGLE_WORDS,
                         max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` without the near-duplicates of a document with a smaller doc_id."""
-    copies = near_duplicate_groups(documents, width, max_bits).where(
-        "doc_id <> component_id").select("doc_id").distinct()
-    copies = broadcast_if_small(staged(copies, "copies"), F.lit(16))
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without the near-duplicates of a document with a smaller doc_id.
+
+    Of rows with the same doc_id one stays, chosen by a hash of its columns;
+    rows without doc_id all stay.
+    """
+    ids = staged(near_duplicate_groups(documents, width, max_bits).where("doc_id is not null")
+                 .groupBy("doc_id").agg(F.min("component_id").alias("component_id"),
+                                        F.count(F.lit(1)).alias("n")), "groups")
+    copies = ids.where("doc_id <> component_id").select("doc_id")
+    repeated = ids.where("doc_id = component_id and n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return _without(documents, copies)
+    again = documents.join(broadcast_if_small(repeated, F.lit(16)), "doc_id", "left_semi").select(
+        "doc_id", F.struct(*documents.columns).alias("document"))
+    one = again.groupBy("doc_id").agg(F.min_by("document", F.xxhash64("document")).alias("document"))
+    return _without(documents, copies.union(repeated)).union(one.select("document.*"))
+
+
+def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    return documents.join(broadcast_if_small(ids, F.lit(16)), "doc_id", "left_anti").select(
+        documents.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
