@@ -14,6 +14,7 @@ from tillstar.operators import (
     corrections,
     promotions,
     quality,
+    repairs,
     replay,
     reports,
     warehouse,
@@ -22,6 +23,7 @@ from tillstar.plans import maintenance
 from tillstar.streaming import windows
 
 CASES = {
+    "repair_stored_sales": (catalog.repair_stored_sales, repairs.REPAIR_STORED_SALES_SQL),
     "unnest_baskets": (catalog.unnest_baskets, baskets.UNNEST_BASKETS_SQL),
     "dedupe_baskets": (catalog.dedupe_baskets, baskets.DEDUPE_BASKETS_SQL),
     "price_lines": (catalog.price_lines, baskets.PRICE_LINES_SQL),

@@ -22,6 +22,7 @@ from tillstar.operators import (
     corrections,
     promotions,
     quality,
+    repairs,
     replay,
     reports,
     warehouse,
@@ -316,6 +317,18 @@ def reassign_cashiers(spark, root):
     return written
 
 
+def repair_stored_sales(spark, root):
+    """Write lines and receipts as repaired; returns what changed on each receipt."""
+    d = _data(spark, root)
+    lines = _checkpointed(repairs.repair_lines(d.receipt_item, d.receipt, d.product, d.promotion), "lines")
+    run = Run(spark, name="repair")
+    run.write(lines.select(*d.receipt_item.columns), "receipt_item")
+    totals = run.write(repairs.repaired_totals(d.receipt, lines), "repaired_totals")
+    run.write(repairs.with_new_totals(d.receipt, totals), "receipt")
+    run.publish()
+    return totals
+
+
 def touch_updated(spark, root):
     return corrections.touch_updated(_data(spark, root).receipt)
 
@@ -396,6 +409,20 @@ def build_fact_receipt(spark, root):
                                         stage=_checkpointed)
 
 
+def restate_facts_by_sale_day(spark, root):
+    """Write both facts dated by day of sale; returns the amounts that change day."""
+    d = _data(spark, root)
+    dims = _dims(d)
+    run = Run(spark, name="sale-days")
+    lines = _checkpointed(repairs.with_sale_day(warehouse.build_fact_receipt_item(
+        d.receipt_item, d.receipt, dims, stage=_checkpointed), d.receipt), "lines")
+    run.write(lines.drop("booked_id"), "fact_receipt_item")
+    run.write(repairs.with_sale_day(warehouse.build_fact_receipt(
+        d.receipt_item, d.receipt, dims, stage=_checkpointed), d.receipt).drop("booked_id"), "fact_receipt")
+    run.publish()
+    return repairs.moved_amounts(lines)
+
+
 def reconcile_facts(spark, root):
     d = _data(spark, root)
     dims = _dims(d)

@@ -92,11 +92,13 @@ from c, m where c.product_id is not null and c.n >= 0.01 * m.m
 def receipt_baskets(items: DataFrame, receipt: DataFrame, product: DataFrame) -> DataFrame:
     """One row per existing receipt with lines: the set of known products on it.
 
-    The set is built while aggregating (map-side too), so a receipt holds at
-    most one entry per catalogue product however many lines it has.
+    Lines shrink to distinct products per receipt before any join, so a
+    receipt brings at most one row per catalogue product to its task however
+    many lines it has.
     """
     known = product.select("product_id", F.lit(True).alias("_known"))
-    lines = lines_on_receipts(items, receipt).join(known, "product_id", "left")
+    pairs = items.select("receipt_id", "product_id").distinct()
+    lines = pairs.join(receipt.select("receipt_id"), "receipt_id").join(known, "product_id", "left")
     return lines.groupBy("receipt_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("product_id")))).alias("items")
     )
@@ -227,7 +229,11 @@ def forecast_daily_units(items: DataFrame, receipt: DataFrame, product: DataFram
 
 def category_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
                  store: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Share of each product category in each store's net sales."""
+    """Share of each product category in each store's net sales.
+
+    Returns one column ``share_<i>`` for each category, and the categories in
+    that order: as names, two that differ only in case would clash.
+    """
     lines = line_net(
         lines_on_receipts(items, receipt.filter(F.col("store_id").isNotNull()), "store_id")
     ).join(product.select("product_id", "product_category"), "product_id").join(
@@ -242,8 +248,8 @@ def category_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
         r[0] for r in product.select(
             F.coalesce("product_category", F.lit("(none)"))).distinct().collect()
     )
-    wide = shares.groupBy("store_id").pivot("cat", cats).agg(F.first("share")).na.fill(0.0)
-    return wide, cats
+    wide = shares.groupBy("store_id").pivot("cat", cats).agg(F.first("share"))
+    return wide.toDF("store_id", *[f"share_{i}" for i in range(len(cats))]).na.fill(0.0), cats
 
 
 def cluster_stores_by_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
@@ -251,13 +257,11 @@ def cluster_stores_by_mix(items: DataFrame, receipt: DataFrame, product: DataFra
     """Group stores by the category mix of their sales (k-means on category shares)."""
     wide, cats = category_mix(items, receipt, product, store)
     k = max(1, min(k, wide.count()))
-    vec = VectorAssembler(inputCols=cats, outputCol="features").transform(
-        wide.select("store_id", *[F.col(f"`{c}`").alias(c) for c in cats])
-    )
+    vec = VectorAssembler(inputCols=wide.columns[1:], outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec)
-    top = F.array_max(F.array(*[F.struct(F.col(f"`{c}`").alias("s"), F.lit(c).alias("c"))
-                                for c in cats]))
+    top = F.array_max(F.array(*[F.struct(F.col(s).alias("s"), F.lit(c).alias("c"))
+                                for s, c in zip(wide.columns[1:], cats)]))
     return assigned.select(
         "store_id", F.col("cluster").cast("int"), top["c"].alias("top_category"),
         top["s"].alias("top_share"),
