@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tillstar.llm.spaced_seeds import benchmark_overlaps, without_benchmark
+from pyspark.sql import functions as F
+
+from tillstar.llm.spaced_seeds import benchmark_overlaps, longest_stretch, without_benchmark
 
 DOCS = "doc_id long, text string, item_id string"
 
@@ -50,6 +52,48 @@ def test_blocks_of_the_benchmark_find_the_same(spark):
     assert set(whole) == set(benchmark_overlaps(docs, bench, block_bytes=10_000).collect())
 
 
+def test_scattered_changes_leave_a_passage(spark):
+    rng = random.Random(5)
+    items = [words(rng, 15) for _ in range(40)]
+    docs = []
+    for i, item in enumerate(items):
+        copy = list(item)
+        for at in (4, 10) if i == 0 else rng.sample(range(15), 3):
+            copy[at] = "other"
+        docs.append((i, " ".join(words(rng, 20) + copy + words(rng, 20)), None))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: r for r in benchmark_overlaps(spark.createDataFrame(docs, DOCS), bench).collect()}
+    assert (found[0].first_word, found[0].n_words, found[0].item_word, found[0].equal_words) == (20, 15, 0, 13)
+    for i, text, _ in docs[1:]:
+        near = text.split()[20:35]
+        # A seed needs six words in a row of which only the third or fourth may differ.
+        same = [a == b for a, b in zip(near, items[i])]
+        seeded = any(all(same[k + j] for j in range(6) if j != gap) for k in range(10) for gap in (2, 3))
+        assert (i in found) == seeded
+        assert not seeded or (found[i].n_words, found[i].equal_words) == (15, 12)
+
+
+def test_longest_stretch_against_all_stretches(spark):
+    rng = random.Random(6)
+    rows = [[rng.random() < 0.75 for _ in range(rng.randrange(1, 40))] for _ in range(300)]
+    df = spark.createDataFrame([(i, [k for k, e in enumerate(r) if not e], len(r)) for i, r in enumerate(rows)],
+                               "i int, changed array<int>, n int")
+    for i, best in df.select("i", longest_stretch(F.col("changed"), F.col("n"), 0.8)).collect():
+        r = rows[i]
+        assert tuple(best) == max([(b - a, -a, sum(r[a:b])) for a in range(len(r)) for b in range(a + 1, len(r) + 1)
+                                   if 5 * sum(r[a:b]) >= 4 * (b - a)], default=(0, 0, 0))
+
+
+def test_short_items_match_as_exact_copies(spark):
+    bench = spark.createDataFrame([(1, "Red, green; blue?"), (2, "one two three four five six seven")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "a red green blue b", None), (2, "red green b blue", None), (3, "red green", None),
+        (4, "one two three four five six seven", None), (5, "one two three 4 five six seven", None)], DOCS)
+    found = {tuple(r) for r in benchmark_overlaps(docs, bench).collect()}
+    assert found == {(1, 1, 1, 3, 0, 3), (4, 2, 0, 7, 0, 7)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")
