@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillstar.llm import url_filter
 
 PAGES = "page_id long, url string, host string, rule string"
@@ -43,5 +45,18 @@ def test_learned_verdicts(spark):
     assert (out[101].verdict, out[101].rule) == ("allow", None)
 
 
+def test_rare_words_keep_their_weight(spark):
+    # Made-up hosts: 110,000 words that each stand in three URLs, and one pair that stands in a single URL each.
+    many = spark.range(330_000).selectExpr("id % 110000 as i", "id").select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://a.com/"), F.when(F.col("id") % 2 == 0, "de/").otherwise(
+            "fr/"), *[F.chr(97 + F.floor(F.col("i") / 26**k) % 26) for k in range(4)]).alias("url"))
+    rare = [(-1, "http://x-zzzzgood.com/fr/zzzzgood/zzzzgood"), (-2, "http://x-zzzzevil.com/de/zzzzevil/zzzzevil"),
+            (-3, "http://b.net/zzzzgood"), (-4, "http://b.net/zzzzevil")]
+    out = url_filter.judge_urls(many.union(spark.createDataFrame(rare, "page_id long, url string")))
+    found = {r.page_id: r for r in out.where("page_id < 0").collect()}
+    assert (found[-3].verdict, found[-4].verdict) == ("allow", "block")
+    assert found[-3].block_score < found[-4].block_score
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES)).count() == 0

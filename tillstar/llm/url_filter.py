@@ -3,7 +3,8 @@
 Rules settle the URLs that they fit.  All others are judged by multinomial
 naive Bayes over the words of their host and path, learned from the URLs that
 rules settle.  Host names run words together, so a Viterbi search splits each
-into its likeliest words, by how often the corpus uses a word alone.
+into its likeliest words, by how often the corpus uses a word alone.  The
+tables of words and of their weights stay in Spark whole, whatever their size.
 """
 
 from __future__ import annotations
@@ -11,19 +12,16 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.staging import read, staged
+from tillstar.llm.staging import broadcast_if_small, read, staged
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
-# Most frequent words kept for splitting, and for scoring.
-VOCABULARY = 100_000
 LONGEST_WORD = 24
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TOKEN = re.compile(r"[^\W\d_]+|\d+")
@@ -51,14 +49,14 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
 class WordSplitter:
     """Splits run-together names into their likeliest words under a unigram model."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        """``total`` is the sum of all counts, where ``counts`` holds only those that names need."""
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         # An unknown word costs more for each character, so known words win where they fit.
         self.unknown = math.log(total) + 1.0
-        self.split = lru_cache(maxsize=50_000)(self._split)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(min(
@@ -71,63 +69,69 @@ class WordSplitter:
         return tuple(reversed(words))
 
 
-def url_tokens(host: str, path: str, splitter: WordSplitter) -> list[str]:
-    """Words of the host, marked as such, and of the path; numbers count by their length."""
-    def shaped(word: str) -> str:
-        return f"#{len(word)}" if word.isdigit() else word
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The names of each URL, marked by host or path; numbers count by their length, as zeros."""
+    def marked(kind: str, text: str) -> list[str]:
+        return [kind + ("0" * len(x) if x.isdigit() else x) for x in _TOKEN.findall(text)]
 
-    hosts = [f"h:{shaped(w)}" for name in _TOKEN.findall(host) for w in splitter.split(name)]
-    return hosts + [f"p:{shaped(w)}" for name in _TOKEN.findall(path.lower()) for w in splitter.split(name)]
+    for batch in batches:
+        names = [marked("h:", h) + marked("p:", p.lower()) for h, p in zip(
+            batch.column("host").to_pylist(), batch.column("path").to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("verdict"), pa.array(
+            names, pa.list_(pa.string()))], ["row", "verdict", "names"])
 
 
-@dataclass
-class UrlModel:
-    """Log-odds of block: for each token, for an unseen one and before any."""
+def _split(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
+    """Each row brings a name and the known words in it; split the name."""
+    for batch in batches:
+        names = batch.column("name").to_pylist()
+        splitter = WordSplitter({x["w"]: x["n"] for known in batch.column("known").to_pylist() for x in known}, total)
+        words = [[f"#{len(w)}" if w.isdigit() else w for w in splitter.split(name)] for name in names]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array(words, pa.list_(pa.string()))], ["name", "words"])
 
-    tokens: dict[str, float]
-    unseen: float
-    prior: float
 
-    def blocks(self, tokens: list[str]) -> float:
-        odds = self.prior + sum(self.tokens.get(t, self.unseen) for t in tokens)
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """``(name, words)`` for distinct names, by the counts ``(w, n)`` of all words."""
+    total = words.agg(F.sum("n").alias("n")).first().n or 0
+    begins = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("begin"))
+    parts = begins.select("name", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("begin") + 1)),
+        lambda n: F.substring(F.col("name"), F.col("begin"), n))).alias("w"))
+    known = parts.join(broadcast_if_small(words, 16 + F.octet_length("w")), "w", "left").groupBy("name").agg(
+        F.collect_set(F.when(F.col("n").isNotNull(), F.struct("w", "n"))).alias("known"))
+    return known.mapInArrow(partial(_split, total=total), "name string, words array<string>")
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], counts: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    splitter = WordSplitter(counts)
-    for batch in batches:
-        found = [url_tokens(h, p, splitter) for h, p in zip(
-            batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("verdict"), pa.array(found, pa.list_(pa.string()))], ["verdict", "tokens"])
-
+def name_odds(names: DataFrame, words: DataFrame) -> DataFrame:
+    """``(name, odds)``: what each marked name adds to the log-odds of block.
 
-def _judge(batches: Iterator[pa.RecordBatch], counts: dict[str, int], model: UrlModel) -> Iterator[pa.RecordBatch]:
-    splitter = WordSplitter(counts)
-    for batch in batches:
-        score = [model.blocks(url_tokens(h, p, splitter)) for h, p in zip(
-            batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())],
-                                         [*batch.schema.names, "block_score"])
-
-
-def learn_urls(ruled: DataFrame, counts: dict[str, int], vocabulary: int = VOCABULARY) -> UrlModel:
-    """Count tokens by verdict over all URLs that rules settle; keep the most frequent."""
-    tokens = ruled.select("verdict", "host", "path").mapInArrow(
-        partial(_tokens, counts=counts), "verdict string, tokens array<string>")
-    block = F.col("verdict") == "block"
-    found = staged(tokens.select("verdict", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count_if(block).alias("b"), F.count_if(~block).alias("a")), "url-tokens")
-    total = found.agg(F.sum("b").alias("b"), F.sum("a").alias("a"), F.count(F.lit(1)).alias("n")).first()
-    urls = ruled.agg(F.count_if(block).alias("b"), F.count_if(~block).alias("a")).first()
-    all_b, all_a = (total.b or 0) + total.n + 1, (total.a or 0) + total.n + 1
-    unseen = math.log(all_a / all_b)
-    top = found.orderBy(F.desc(F.col("a") + F.col("b")), "token").limit(vocabulary).collect()
-    return UrlModel({r.token: math.log((r.b + 1) / (r.a + 1)) + unseen for r in top}, unseen,
-                    math.log((urls.b + 1) / (urls.a + 1)))
-
-
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, vocabulary: int = VOCABULARY) -> DataFrame:
+    ``names`` has a row for each distinct name of all URLs, with its uses in
+    blocked (``b``) and allowed (``a``) URLs that rules settle.  The weight of
+    a token comes from its uses in all names.
+    """
+    plain = F.substring("name", 3, (1 << 31) - 1)
+    split = staged(split_names(names.select(plain.alias("name")).distinct(), words), "url-words")
+    tokens = staged(names.select(F.col("name").alias("marked"), plain.alias("name"), "b", "a").join(
+        broadcast_if_small(split, 16 + F.octet_length(F.array_join("words", " "))), "name").select(
+        "marked", "b", "a", F.posexplode("words").alias("at", "word")).select(
+        "marked", "at", "b", "a", F.concat(F.substring("marked", 1, 2), "word").alias("token")), "url-tokens")
+    uses = staged(tokens.groupBy("token").agg(F.sum("b").alias("b"), F.sum("a").alias("a")), "url-token-uses")
+    total = uses.agg(F.sum("b").alias("b"), F.sum("a").alias("a"), F.count_if(F.col("a") + F.col("b") > 0)
+                     .alias("n")).first()
+    unseen = math.log(((total.a or 0) + total.n + 1) / ((total.b or 0) + total.n + 1))
+    weights = uses.select("token", (F.log((F.col("b") + 1) / (F.col("a") + 1)) + unseen).alias("weight"))
+    return tokens.select("marked", "at", "token").join(
+        broadcast_if_small(weights, 16 + F.octet_length("token")), "token").groupBy("marked").agg(
+        in_order(F.struct("at", "weight")).alias("odds")).withColumnRenamed("marked", "name")
+
+
+def in_order(numbered: Column) -> Column:
+    """The sum of the weights of ``(at, weight)`` in the order of ``at``, so that it is the same in each run."""
+    return F.aggregate(F.sort_array(F.collect_list(numbered)), F.lit(0.0), lambda a, x: a + x.weight)
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict, block_score)`` for every row of ``pages``.
 
     ``rule`` is null where none fits, and the classifier decides.  A null URL
@@ -137,19 +141,32 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, vocabulary: int
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule = rule_of(F.col("host"), F.col("path"), rules)
     verdicts = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
-    urls = staged(urls.withColumn("rule", rule).withColumn("verdict", verdicts), "urls")
+    # Numbers of rows stay as they are once written.
+    urls = staged(urls.withColumn("rule", rule).withColumn("verdict", verdicts).withColumn(
+        "row", F.monotonically_increasing_id()), "urls")
     # Words as hyphens and paths separate them. A host's part without a hyphen may be several
     # words run together, so it teaches none; each other part counts once, not for every page.
     parts = urls.select("host").distinct().select(F.explode(F.split("host", r"\.")).alias("name"))
     names = parts.where(F.col("name").contains("-")).distinct().union(urls.select(F.lower("path")))
     alone = names.select(F.explode(F.split("name", r"[^\p{L}]+")).alias("w"))
-    counts = {r.w: r["count"] for r in alone.where(F.length("w").between(2, LONGEST_WORD)).groupBy("w").count()
-              .orderBy(F.desc("count"), "w").limit(vocabulary).collect()}
-    model = learn_urls(urls.where("verdict is not null"), counts, vocabulary)
-    scored = urls.mapInArrow(partial(_judge, counts=counts, model=model),
-                             "page_id long, host string, path string, rule string, verdict string, block_score double")
+    words = staged(alone.where(F.length("w").between(2, LONGEST_WORD)).groupBy("w").agg(
+        F.count(F.lit(1)).alias("n")), "url-vocabulary")
+    names = staged(urls.select("row", "verdict", "host", "path").mapInArrow(
+        _names, "row long, verdict string, names array<string>").select(
+        "row", "verdict", F.posexplode("names").alias("at", "name")), "url-names")
+    block, allow = F.col("verdict") == "block", F.col("verdict") == "allow"
+    odds = staged(name_odds(names.groupBy("name").agg(
+        F.count_if(block).alias("b"), F.count_if(allow).alias("a")), words), "url-odds")
+    ruled = urls.agg(F.count_if(block).alias("b"), F.count_if(allow).alias("a")).first()
+    prior = math.log((ruled.b + 1) / (ruled.a + 1))
+    scores = names.join(broadcast_if_small(odds, 16 + F.octet_length("name")), "name").groupBy("row").agg(
+        in_order(F.struct("at", F.col("odds").alias("weight"))).alias("odds"))
+    total = F.coalesce("odds", F.lit(0.0)) + prior
+    scored = urls.join(scores, "row", "left").withColumn(
+        "block_score", 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), total)))))
     learned = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"),
+                         "block_score")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
