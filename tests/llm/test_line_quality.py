@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tillstar.llm.line_quality import judge_lines
+from tillstar.llm.line_quality import judge_lines, without_frequent_lines
 
 SCHEMA = "doc_id long, text string, source string, kept string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,5 +67,15 @@ def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
     assert {(r.n_removed_lines, r.kept) for r in out} == {(1, True)}
 
 
+def test_frequent_lines_leave_the_texts(spark):
+    prose = [" ".join(f"w{i}x{n}" for n in range(60)) for i in range(30)]
+    rows = [(i % 28 or None, f"Home  | NEWS\n\n{p}\n  home | news \nend {i}", "a", "x") for i, p in enumerate(prose)]
+    rows += [(50, f"{prose[0]}\nHome | News", "b", None), (51, "Home | News", "a", None), (52, None, "a", None)]
+    out = without_frequent_lines(spark.createDataFrame(rows, SCHEMA))
+    assert out.columns == ["doc_id", "text", "source", "kept"]
+    expected = [(i % 28 or None, f"\n{p}\nend {i}", "a", "x") for i, p in enumerate(prose)]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([*expected, rows[30]], key=str)
+
+
 def test_empty_table(spark):
     assert judge_lines(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -65,6 +65,11 @@ def count_repeated_words(words: Column, low: Column, high: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0).cast("bigint")).otherwise(F.get(found, F.lit(0)))
 
 
+def normal_line(line: Column) -> Column:
+    """A line as it is compared: trimmed, in lower case, with single blanks."""
+    return F.lower(F.regexp_replace(F.btrim(line, F.lit(BLANKS)), r"[\x20\x09-\x0D]+", " "))
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Per document: ``host``, base statistics and ``lines`` (hash, letters) with a word.
 
@@ -80,8 +85,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "low", F.call_function("shiftleft", F.lit(1).cast("bigint"),
                                F.length(F.bin("n_words"))) - 1)
     docs = docs.withColumn("high", F.lit((1 << 63) - 1).bitwiseXOR(F.col("low")))
-    normal = F.transform("rows", lambda x: F.lower(F.regexp_replace(
-        F.btrim(x, F.lit(BLANKS)), r"[\x20\x09-\x0D]+", " ")))
+    normal = F.transform("rows", normal_line)
     return docs.select(
         "doc_id", "host", "n_words",
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
@@ -125,12 +129,20 @@ def judge_lines(documents: DataFrame, min_documents: int = LINE_DOCUMENTS,
     # Numbers of rows stay as they are once written.
     stats = staged(text_statistics(documents).withColumn(
         "row", F.monotonically_increasing_id()), "line-quality")
+    return _judged(stats, min_documents, min_share, max_removed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_removed_lines", "removed_letters")
+
+
+def _judged(stats: DataFrame, min_documents: int, min_share: float, max_removed: float) -> DataFrame:
+    """The numbered rows of ``stats`` with the verdict and ``removed``, the hashes of their frequent lines."""
     frequent = frequent_lines(stats, min_documents, min_share)
     lines = stats.select("row", F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host"),
                          F.col("host").isNull().alias("no_host"), F.inline("lines"))
     removed = (lines.join(frequent, ["host", "no_host", "line"])
                .groupBy("row").agg(F.count(F.lit(1)).alias("n_removed_lines"),
-                                   F.sum("letters").alias("removed_letters")))
+                                   F.sum("letters").alias("removed_letters"),
+                                   F.collect_set("line").alias("removed")))
     letters = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + x.letters)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -141,11 +153,28 @@ def judge_lines(documents: DataFrame, min_documents: int = LINE_DOCUMENTS,
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed")
                     & (F.col("removed_letters") <= max_removed * F.col("letters")))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                "base_failed", "kept", "n_removed_lines", "removed_letters")
     )
 
 
+def without_frequent_lines(documents: DataFrame, min_documents: int = LINE_DOCUMENTS,
+                           min_share: float = LINE_SHARE, max_removed: float = MAX_REMOVED) -> DataFrame:
+    """The kept documents, with all their columns, and no frequent line of their host in ``text``.
+
+    The other lines stay as they are, those without a word too.
+    """
+    # All columns travel in one struct, so none can clash with those of the verdict.
+    rows = staged(documents.select(F.monotonically_increasing_id().alias("row"),
+                                   F.struct("*").alias("document")), "line-quality-documents")
+    stats = staged(text_statistics(rows.select(
+        F.col("row").alias("doc_id"), "document.source", "document.text")).withColumnRenamed(
+        "doc_id", "row"), "line-quality")
+    kept = _judged(stats, min_documents, min_share, max_removed).where("kept").select("row", "removed")
+    text = F.col("document.text")
+    lines = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("removed", F.xxhash64(normal_line(x))))
+    return rows.join(kept, "row").select(F.col("document").withField("text", F.when(
+        F.col("removed").isNull(), text).otherwise(F.array_join(lines, "\n"))).alias("document")).select("document.*")
+
+
 def document_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document of the corpus by the base rules and its host's repeated lines."""
     return judge_lines(read(spark, root, "documents"))
