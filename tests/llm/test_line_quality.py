@@ -77,5 +77,12 @@ def test_frequent_lines_leave_the_texts(spark):
     assert sorted(map(tuple, out.collect()), key=str) == sorted([*expected, rows[30]], key=str)
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # Made-up words: the hashes of the first two windows differ only in their sign or lowest 18 bits.
+    text = " ".join(["w7142143 p q", "w10405749 p q", *(f"x{i}" for i in range(131_072))])
+    out = judge_lines(spark.createDataFrame([(1, text, None, None)], SCHEMA)).collect()
+    assert [(r.n_words, r.n_repeat_words) for r in out] == [(131_078, 0)]
+
+
 def test_empty_table(spark):
     assert judge_lines(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -31,26 +31,23 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def count_repeated_words(words: Column, low: Column, high: Column) -> Column:
+def count_repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that occur twice or more in the text.
 
-    ``low`` is a mask of enough low bits for any position in the text and
-    ``high`` one of all bits above them but the sign.  Each window becomes one
-    long: its hash above, its position in the low bits.  After sorting, equal
-    windows are neighbours, so the work is that of sorting, however long the
-    text is.
+    Each window becomes its whole 64-bit hash and its position.  After
+    sorting, equal windows are neighbours, so the work is that of sorting,
+    however long the text is.
     """
     windows = F.sort_array(F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        .bitwiseAND(high).bitwiseOR(i)))
+        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"),
+                           i.cast("bigint").alias("at"))))
 
     def repeated(s: Column) -> Column:
-        # Two values with the same upper bits differ by no more than the low bits.
         first = F.filter(F.sequence(F.lit(0), F.size(s) - 2),
-                         lambda i: F.get(s, i).bitwiseXOR(F.get(s, i + 1)) <= low)
-        both = F.flatten(F.transform(first, lambda i: F.array(F.get(s, i), F.get(s, i + 1))))
-        return F.sort_array(F.transform(F.array_distinct(both), lambda x: x.bitwiseAND(low)))
+                         lambda i: F.get(s, i).hash == F.get(s, i + 1).hash)
+        both = F.flatten(F.transform(first, lambda i: F.array(F.get(s, i).at, F.get(s, i + 1).at)))
+        return F.sort_array(F.array_distinct(both))
 
     def covered(starts: Column) -> Column:
         # A window adds the words that the window before it has not covered.
@@ -81,10 +78,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "doc_id", "host", "text", split_words(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"),
                  lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("rows"))
-    docs = docs.withColumn("n_words", F.size("words").cast("bigint")).withColumn(
-        "low", F.call_function("shiftleft", F.lit(1).cast("bigint"),
-                               F.length(F.bin("n_words"))) - 1)
-    docs = docs.withColumn("high", F.lit((1 << 63) - 1).bitwiseXOR(F.col("low")))
+    docs = docs.withColumn("n_words", F.size("words").cast("bigint"))
     normal = F.transform("rows", normal_line)
     return docs.select(
         "doc_id", "host", "n_words",
@@ -92,7 +86,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("bigint")
         .alias("n_symbols"),
         (F.size("rows") - F.size(F.array_distinct("rows"))).cast("bigint").alias("n_dup_lines"),
-        count_repeated_words(F.col("words"), F.col("low"), F.col("high")).alias("n_repeat_words"),
+        count_repeated_words(F.col("words")).alias("n_repeat_words"),
         F.transform(normal, lambda x: F.struct(
             F.xxhash64(x).alias("line"), F.length(x).alias("letters"))).alias("lines"))
 
