@@ -114,41 +114,44 @@ def default_buckets(df: DataFrame) -> int:
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def number_within(df: DataFrame, group_col: str, order_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row in its group by ``order_col``.
-
-    ``order_col`` must be unique within a group and ``group_col`` non-NULL.
-    Unlike a window per group, a group holding a large share of all rows is
-    not gathered into one task: rows are range-partitioned on
-    ``(group_col, order_col)`` (sampled bounds split a large group), sorted
-    within partitions and given their position there, and that result is
-    checkpointed into the shared folder; each partition's offset comes from
-    one count per partition, and each group's first global position from a
-    minimum per group, which combines map-side.
+def number_within(df: DataFrame, group_col: str, order_cols: str | list[str],
+                  out_col: str) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in its group by ``order_cols``.
+
+    ``order_cols`` must be unique within a group, and ``group_col`` a non-NULL
+    bigint.  Unlike a window per group, a group holding a large share of all
+    rows is not gathered into one task: rows are range-partitioned on group
+    and order (sampled bounds split a large group), checkpointed into the
+    shared folder and numbered per group within their partition.  Only the
+    first group of a partition can have begun in an earlier one; its offset,
+    one row per partition, is all that is carried over.
     """
-    ranged = (
-        df.repartitionByRange(group_col, order_col)
-        .sortWithinPartitions(group_col, order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1))
-    )
-    # Positions hold only for the partitioning that produced them, and the
-    # uses below may be planned and coalesced apart: materialize them once.
+    order_cols = [order_cols] if isinstance(order_cols, str) else order_cols
     from tillstar.sources.tables import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint()
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the offsets table is as small as the partition count.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    # Positions hold only for the partitioning that produced them: materialize them once.
+    ranged = (
+        df.repartitionByRange(group_col, *order_cols)
+        .sortWithinPartitions(group_col, *order_cols)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+        .checkpoint()
     )
-    placed = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_offset") + F.col("_pos"))
-    first = placed.groupBy(group_col).agg(F.min("_global").alias("_first"))
-    return placed.join(first, group_col).withColumn(
-        out_col, (F.col("_global") - F.col("_first") + 1).cast("int")
-    ).drop("_mid", "_part", "_pos", "_offset", "_global", "_first")
+    place = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
+    # The complement turns the order around, so the minimum is where the last group begins.
+    edges = ranged.groupBy("_part").agg(
+        F.min(group_col).alias("_first"), F.max(place).alias("_end"),
+        F.min(F.struct(F.bitwise_not(group_col).alias("g"), place.alias("at"))).alias("_last"),
+    ).select("_part", "_first", F.bitwise_not("_last.g").alias("_group"),
+             (F.col("_end") - F.col("_last.at") + 1).alias("_rows"))
+    before = edges.select(F.col("_part").alias("_earlier"), "_group", "_rows")
+    carried = edges.select("_part", "_first").join(
+        before, (F.col("_first") == F.col("_group")) & (F.col("_earlier") < F.col("_part"))
+    ).groupBy("_part", F.col("_first").alias(group_col)).agg(F.sum("_rows").alias("_carried"))
+    own = F.row_number().over(Window.partitionBy("_part", group_col).orderBy("_mid"))
+    # At most one row per partition.
+    return ranged.withColumn("_own", own).join(
+        F.broadcast(carried), ["_part", group_col], "left"
+    ).withColumn(out_col, (F.col("_own") + F.coalesce("_carried", F.lit(0))).cast("int")).select(
+        *df.columns, out_col)
