@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators import edits as receipt_edits
 from tillstar.operators import (
     analytics,
     assortment,
@@ -350,6 +351,18 @@ def apply_receipt_edits(spark, root):
     return out.receipt
 
 
+def receipt_version_history(spark, root):
+    """Write every version of each receipt header, and the edits' outcomes."""
+    d = _data(spark, root)
+    run = Run(spark, name="versions")
+    out = receipt_edits.apply_receipt_edits(d.receipt, d.receipt_edit, d.employee,
+                                            stage=lambda df, name: run.write(df, name))
+    run.write(out.outcomes, "edit_outcome")
+    versions = run.write(receipt_edits.receipt_versions(d.receipt, out.pieces), "receipt_version")
+    run.publish()
+    return versions
+
+
 def add_promotions(spark, root):
     d = _data(spark, root)
     result = promotions.add_promotions(d.promotion_request, d.promotion)

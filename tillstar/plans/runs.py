@@ -10,6 +10,8 @@ makes the set of tables appear at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources import tables
@@ -26,6 +28,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file that appears whole; a path that is taken is refused."""
+    fs, p = _fs(spark, path)
+    part = p.suffix(f".{uuid.uuid4().hex}.part")
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 class Run:
     """One run folder with stage markers."""
 
@@ -54,14 +82,12 @@ class Run:
         return path_exists(self.spark, self._marker(stage))
 
     def mark(self, stage: str) -> None:
-        self.spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").json(
-            self._marker(stage)
-        )
+        if not self.done(stage):
+            write_text(self.spark, self._marker(stage), stage)
 
     def publish(self) -> None:
-        self.spark.createDataFrame([(self.root,)], "run string").write.mode("overwrite").json(
-            f"{self.root}/_published"
-        )
+        if not self.published():
+            write_text(self.spark, f"{self.root}/_published", self.root)
 
     def published(self) -> bool:
         return path_exists(self.spark, f"{self.root}/_published")
