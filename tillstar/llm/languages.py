@@ -100,10 +100,11 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     begin, lengths = first[:-1][order], lengths[order]
     longest = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(longest), "left")
-    came = np.zeros(scores.shape, np.uint8)
-    labels = np.zeros(len(scores), np.uint8)
+    label_type = np.min_scalar_type(scores.shape[1])
+    came = np.zeros(scores.shape, label_type)
+    labels = np.zeros(len(scores), label_type)
     total = np.zeros((len(order), scores.shape[1]), np.float32)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
+    stay = np.arange(scores.shape[1], dtype=label_type)
     for t in range(longest):
         n = active[t]
         rows = begin[:n] + t
@@ -129,8 +130,10 @@ SPANS = ("doc_id long, has_letter boolean, lang string, score double, "
 def _spans(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
     names = pa.array([*model.names, UNKNOWN], pa.string())
+    # Scores take a number for each word and language.
+    slice_bytes = (48 << 20) // max(4, len(model.names))
     for batch in batches:
-        for lo, hi, words in text_slices(batch.column("text"), 12 << 20):
+        for lo, hi, words in text_slices(batch.column("text"), slice_bytes):
             n, texts = len(words.starts), hi - lo
             if n and model.names:
                 scores = word_scores(words, model)
