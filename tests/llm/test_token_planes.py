@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tillstar.llm import token_planes
+from tillstar.llm.token_planes import WordEncoder, word_tokenizer
 from tillstar.sources.tables import new_run_dir
 
 DOCS = "doc_id long, text string, ids string"
@@ -49,3 +51,19 @@ def test_digest_repeated_ids_and_empty_table(spark):
     assert got[1].ids_crc32 == got[2].ids_crc32 != zlib.crc32(b"")
     none = spark.createDataFrame([], DOCS)
     assert token_planes.token_digests(none, token_planes.word_tokenizer()).count() == 0
+
+
+def test_words_alone_encode_as_whole_texts():
+    """Signs, accents and apostrophes side by side, where parts of a word could join.
+
+    The control strings are put there by the test.
+    """
+    tokenizer_json = Path(word_tokenizer()).read_text(encoding="utf-8")
+    encoder, whole = WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    rng = random.Random(1)
+    pieces = ["a", "B", "é", "É", "'s", "'T", "'", "!", "“", "1", "=", "̸", "́", "ß", "İ", "Σ",
+              " ", " ", "\n", " ", "th", ",", "ÿ", "×", "\x01", "_", "🙂", "ﬁ", "K",
+              "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import accumulate, chain
@@ -37,6 +39,10 @@ END_ID = 2
 _REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_AT_ONCE = 256
+# Runs of Latin letters, and of ASCII signs and digits; the rest of a word whole from where an
+# apostrophe or another character follows, which may join with what stands before it.
+_PARTS = re.compile(rb"(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++|[^A-Za-z'\s\x80-\xff]++)"
+                    rb"(?![\x80-\xff'])|\S+")
 
 BLOCKS = ("part long, block long, before long, n_ids long, planes array<binary>, "
           "documents array<struct<doc_id: long, n_tokens: long>>")
@@ -46,7 +52,9 @@ class WordEncoder:
     """Encodes a text word by word and remembers the words.
 
     For tokenizers that drop white space and never join characters across it,
-    the ids of a text are those of its blank-separated words in a row.
+    the ids of a text are those of its blank-separated words in a row.  What
+    else holds is tried out first: whether case matters, and whether letters
+    and signs are always apart, so that a word's ids are those of its parts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,48 +63,83 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
-        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        upper, lower, whole, *parts = self._ids(["ABC Def", "abc def", "ab1,cd!", "ab", "1,", "cd", "!"])
+        self.folds, self.apart = upper == lower, whole == list(chain.from_iterable(parts))
+        # Words of letters alone need no rules for other text, which saves half the time.
+        rules = json.loads(tokenizer_json)
+        blanks = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        self.plain = Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "pre_tokenizer": blanks}))
+        # Control strings have ids of their own, as written and only whole.
+        self.control = [t["content"].encode() for t in rules.get("added_tokens") or ()]
+        suffix = rules["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         # Whether an id ends a word, where the tokenizer marks that.
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
         for token, i in vocabulary.items() if suffix else ():
             self.ends[i] = token.endswith(suffix)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], plain: bool = False) -> list[list[int]]:
+        tokenizer = self.plain if plain else self.tokenizer
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _has_control(self, text: bytes) -> bool:
+        return any(c in text for c in self.control)
+
+    def _words(self, text: bytes) -> list[bytes]:
+        folded = text.lower() if self.folds else text
+        return (text if folded is not text and self._has_control(folded) else folded).split()
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each word; those of letters alone are encoded many at once, which is faster."""
-        out, rest = {}, []
-        plain: list[bytes] = []
+        out, rest, plain, letters = {}, [], [], []
         for w in words:
-            (plain if self.ends is not None and w.decode().isalpha() else rest).append(w)
-        groups = [plain[i:i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
-        for group, ids in zip(groups, self._ids([b" ".join(g).decode() for g in groups])):
-            row = np.array(ids, "<u4")
-            stops = (4 * np.flatnonzero(self.ends[row]) + 4).tolist()
-            # Each word has an end at least; as many ends as words means one each.
-            if len(stops) == len(group):
-                data = row.tobytes()
-                out.update(zip(group, (data[i:k] for i, k in zip([0, *stops], stops))))
+            if self.ends is None or not w.decode().isalpha():
+                rest.append(w)
             else:
-                rest += group
+                (plain if w.isascii() and w.islower() else letters).append(w)
+        for some, is_plain in ((plain, True), (letters, False)):
+            groups = [some[i:i + _WORDS_AT_ONCE] for i in range(0, len(some), _WORDS_AT_ONCE)]
+            joined = [b" ".join(g).decode() for g in groups]
+            found = self._ids(joined, is_plain)
+            if is_plain and groups and found[0] != self._ids(joined[:1])[0]:
+                found = self._ids(joined)
+            for group, ids in zip(groups, found):
+                row = np.array(ids, "<u4")
+                stops = (4 * np.flatnonzero(self.ends[row]) + 4).tolist()
+                # Each word has an end at least; as many ends as words means one each.
+                if len(stops) == len(group):
+                    data = row.tobytes()
+                    out.update(zip(group, (data[i:k] for i, k in zip([0, *stops], stops))))
+                else:
+                    rest += group
         found = self._ids([w.decode() for w in rest])
         data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
         stops = list(accumulate(4 * len(ids) for ids in found))
         out.update(zip(rest, (data[i:k] for i, k in zip([0, *stops], stops))))
         return out
 
+    def _learn_parts(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words, put together from those of their parts."""
+        if not self.apart:
+            return self._learn(list(words))
+        parts = {w: [w] if self._has_control(w) else _PARTS.findall(w) for w in words if not w.isalpha()}
+        new = {w for w in words if w not in parts}
+        new.update(p for ps in parts.values() for p in ps if p not in self.known)
+        out = self._learn(list(new))
+        known = ChainMap(out, self.known)
+        out.update([(w, b"".join([known[p] for p in ps])) for w, ps in parts.items() if w not in out])
+        return out
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > _REMEMBERED:
             self.known = {}
         known = self.known
-        split = [t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         found = [list(map(known.get, words)) for words in split]
         gaps = [(words, row, [i for i, ids in enumerate(row) if ids is None])
                 for words, row in zip(split, found) if None in row]
-        learned = self._learn(list({words[i] for words, _, places in gaps for i in places}))
+        learned = self._learn_parts({words[i] for words, _, places in gaps for i in places})
         for words, row, places in gaps:
             for i in places:
                 row[i] = learned[words[i]]
