@@ -536,12 +536,13 @@ def forecast_daily_units(spark, root):
 
 def cluster_stores_by_mix(spark, root):
     d = _data(spark, root)
-    return analytics.cluster_stores_by_mix(d.receipt_item, d.receipt, d.product, d.store)
+    return analytics.cluster_stores_by_mix(d.receipt_item, d.receipt, d.product, d.store,
+                                           stage=_checkpointed)
 
 
 def receipt_anomaly_scores(spark, root):
     d = _data(spark, root)
-    return analytics.receipt_anomaly_scores(d.receipt, d.receipt_item, d.employee)
+    return analytics.receipt_anomaly_scores(d.receipt, d.receipt_item, d.employee, stage=_checkpointed)
 
 
 

@@ -196,31 +196,37 @@ def daily_units(items: DataFrame, receipt: DataFrame, product: DataFrame) -> Dat
 
 
 def forecast_daily_units(items: DataFrame, receipt: DataFrame, product: DataFrame,
-                         as_of: dt.date = dt.date(2024, 12, 31), horizon_days: int = 28,
+                         as_of: dt.date | None = None, horizon_days: int = 28,
                          weeks: int = 8) -> DataFrame:
     """Seasonal forecast of daily units per category and store.
 
     For each (category, store) series the forecast of a future day is the
     mean units of the same weekday over the ``weeks`` weeks before
-    ``as_of``, counting days without sales as zero.  One row per series that
-    sold in that window and each of the ``horizon_days`` days from ``as_of``.
+    ``as_of`` (by default the day after the last sale), counting days without
+    sales as zero.  One row per series that ever sold before ``as_of`` and each
+    of the ``horizon_days`` days from then on.
     """
+    if as_of is None:
+        last = receipt.agg(F.max(F.col("date_time").cast("date"))).first()[0]
+        # Without sales there is no series, whatever the day.
+        as_of = (last or dt.date(2000, 1, 1)) + dt.timedelta(days=1)
     start = as_of - dt.timedelta(days=7 * weeks)
-    hist = daily_units(items, receipt, product).filter(
-        (F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(as_of))
-    )
+    sold = daily_units(items, receipt, product).filter(F.col("day") < F.lit(as_of))
+    hist = sold.filter(F.col("day") >= F.lit(start))
     profile = hist.groupBy("product_category", "store_id",
-                           F.dayofweek("day").alias("dow")).agg(F.sum("units").alias("_u"))
-    series = hist.select("product_category", "store_id").distinct()
+                           F.dayofweek("day").alias("dow")).agg(F.sum("units").alias("_u")).alias("p")
+    series = sold.select("product_category", "store_id").distinct()
     future = series.select(
         "product_category", "store_id",
         F.explode(F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon_days - 1))))
         .alias("day"),
-    ).withColumn("dow", F.dayofweek("day"))
+    ).withColumn("dow", F.dayofweek("day")).alias("f")
     return (
-        future.join(profile, ["product_category", "store_id", "dow"], "left")
+        future.join(profile, F.col("f.product_category").eqNullSafe(F.col("p.product_category"))
+                    & (F.col("f.store_id") == F.col("p.store_id")) & (F.col("f.dow") == F.col("p.dow")),
+                    "left")
         .select(
-            "product_category", "store_id", "day",
+            "f.product_category", "f.store_id", "day",
             (F.coalesce(F.col("_u"), F.lit(0)) / F.lit(weeks)).cast("double")
             .alias("forecast_units"),
         )
@@ -242,7 +248,8 @@ def category_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
     per = lines.groupBy("store_id", F.coalesce("product_category", F.lit("(none)")).alias("cat")) \
         .agg(F.sum("net").cast("double").alias("_net"))
     total = F.sum("_net").over(Window.partitionBy("store_id"))
-    shares = per.withColumn("share", F.col("_net") / total)
+    # A store whose sales and returns cancel out has no shares.
+    shares = per.withColumn("share", F.try_divide("_net", total))
     # The category list comes from the fixed-size product master.
     cats = sorted(
         r[0] for r in product.select(
@@ -253,13 +260,22 @@ def category_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
 
 
 def cluster_stores_by_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
-                          store: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Group stores by the category mix of their sales (k-means on category shares)."""
+                          store: DataFrame, k: int = 4, seed: int = 7,
+                          stage=lambda df, name: df) -> DataFrame:
+    """Group stores by the category mix of their sales (k-means on category shares).
+
+    A single store is a cluster of its own, and without sales there are none.
+    ``stage(df, name)`` may materialize the mix, which is read several times.
+    """
     wide, cats = category_mix(items, receipt, product, store)
-    k = max(1, min(k, wide.count()))
-    vec = VectorAssembler(inputCols=wide.columns[1:], outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec)
+    wide = stage(wide, "category_mix")
+    n = wide.count()
+    if n < 2 or k < 2:
+        assigned = wide.withColumn("cluster", F.lit(0))
+    else:
+        vec = VectorAssembler(inputCols=wide.columns[1:], outputCol="features").transform(wide)
+        assigned = KMeans(k=min(k, n), seed=seed, featuresCol="features",
+                          predictionCol="cluster").fit(vec).transform(vec)
     top = F.array_max(F.array(*[F.struct(F.col(s).alias("s"), F.lit(c).alias("c"))
                                 for s, c in zip(wide.columns[1:], cats)]))
     return assigned.select(
@@ -312,14 +328,15 @@ def _zscores(df: DataFrame, by: str, tag: str, known: DataFrame | None = None) -
 
 
 def receipt_anomaly_scores(receipt: DataFrame, items: DataFrame,
-                           employee: DataFrame) -> DataFrame:
+                           employee: DataFrame, stage=lambda df, name: df) -> DataFrame:
     """Score every receipt by how far its size, amount, units and hour are from the norm.
 
     z-scores against the receipt's store and against its cashier; the score
     is the root mean square of all of them, so 0 is typical and larger is
     rarer.  Receipts without a store or a known cashier score 0 on that side.
+    ``stage(df, name)`` may materialize the features, which are read several times.
     """
-    feats = receipt_features(receipt, items)
+    feats = stage(receipt_features(receipt, items), "receipt_features")
     known = employee.select("employee_id")
     scored = _zscores(_zscores(feats, "store_id", "store"), "employee_id", "cashier", known)
     zs = [F.col(f"z_{f}_{t}") for f in _FEATURES for t in ("store", "cashier")]
