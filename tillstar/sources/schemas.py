@@ -257,6 +257,15 @@ TEXT_WIDTHS = {
     "payment": {"payment_method": 25},
 }
 
+# Characters that the warehouse's text columns hold, often fewer than their sources.
+WAREHOUSE_TEXT_WIDTHS = {
+    "dim_store": {"name": 30, "location": 30, "city": 20, "country": 15},
+    "dim_cashier": {"name": 35},
+    "dim_product": {"name": 25, "category": 15},
+    "dim_promotion": {"promotion_name": 35, "discount_percentage": 5},
+    "dim_payment": {"full_payment_method": 20, "payment_method": 10, "method_name": 15},
+}
+
 # Master tables are the same size at every scale; these bounds gate broadcasts.
 MASTER_TABLES = ("store", "employee", "payment", "promotion", "product")
 
