@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck
 from tillstar import catalog
 from tillstar.operators import (
+    analytics,
     baskets,
     corrections,
     promotions,
@@ -23,6 +24,7 @@ from tillstar.plans import maintenance
 from tillstar.streaming import windows
 
 CASES = {
+    "price_elasticity": (catalog.price_elasticity, analytics.PRICE_ELASTICITY_SQL),
     "repair_stored_sales": (catalog.repair_stored_sales, repairs.REPAIR_STORED_SALES_SQL),
     "unnest_baskets": (catalog.unnest_baskets, baskets.UNNEST_BASKETS_SQL),
     "dedupe_baskets": (catalog.dedupe_baskets, baskets.DEDUPE_BASKETS_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows
 from tests.retail_fixtures import Masters, basket_row
 from tillstar.operators import baskets, edits
+from tillstar.plans.runs import Run
 from tillstar.sources.tables import SalesData
 from tillstar.streaming import edits as stream_edits
 from tillstar.streaming import ingest as stream_ingest
@@ -81,6 +82,11 @@ def test_edit_stream_applies_late_edits_in_edit_order(spark, data):
     got = stream_edits.current_receipts(data.receipt, sink).collect()
     expect = edits.apply_receipt_edits(data.receipt, log, data.employee).receipts.collect()
     assert_same_rows(got, expect)
+    run = Run(spark, name="edited")
+    assert stream_edits.write_current(data.receipt, data.table("receipt_item"), sink, run).count() == len(expect)
+    gone = edits.apply_receipt_edits(data.receipt, log, data.employee).deleted
+    lines = data.table("receipt_item").join(gone, "receipt_id", "left_anti")
+    assert 0 < gone.count() and run.read("receipt_item").count() == lines.count()
 
 
 def test_window_counts_and_reject_counts_equal_batch(spark, data):
@@ -89,6 +95,11 @@ def test_window_counts_and_reject_counts_equal_batch(spark, data):
     _split(basket, "received_at", 4, src)
     stream_windows.start_store_sales_windows(spark, src, sink, cp,
                                              max_files_per_trigger=1).awaitTermination()
+    emitted = stream_windows.BatchSink(spark, sink).read("windows")
+    assert emitted.select("batch_id").distinct().count() > 1
+    for _ in range(2):
+        stream_windows.close_open_windows(spark, sink)
+    # Each window stands in the sink once.
     got = stream_windows.window_counts(spark, sink).collect()
     assert_same_rows(got, stream_windows.store_sales_windows(basket).collect())
 
@@ -126,6 +137,14 @@ def test_a_till_clock_running_ahead_costs_no_other_basket(spark):
     basket = m.baskets(spark, rows)
     _split(basket, "received_at", 3, src)
     stream_windows.start_store_sales_windows(spark, src, sink, cp, max_files_per_trigger=1).awaitTermination()
+    stream_windows.close_open_windows(spark, sink)
+    # More baskets after all, one of them for a window that was open.
+    more = m.baskets(spark, [basket_row(200 + i, 1, 1, 1, sale + dt.timedelta(hours=8 + 30 * i), [(1, 1)])
+                             for i in range(3)] + rows[:1])
+    more.coalesce(1).write.mode("append").parquet(src)
+    basket = basket.union(more)
+    stream_windows.start_store_sales_windows(spark, src, sink, cp, max_files_per_trigger=1).awaitTermination()
+    stream_windows.close_open_windows(spark, sink)
     got = stream_windows.window_counts(spark, sink).collect()
-    assert len(got) == 10
+    assert len(got) == 12
     assert_same_rows(got, stream_windows.store_sales_windows(basket).collect())

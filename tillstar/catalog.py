@@ -26,9 +26,20 @@ from tillstar.operators import (
     repairs,
     replay,
     reports,
+    revisions,
     warehouse,
 )
-from tillstar.plans import incremental, jobs, maintenance, nightly
+from tillstar.plans import (
+    current,
+    incremental,
+    jobs,
+    maintenance,
+    months,
+    named_tables,
+    nightly,
+    strict_load,
+    upkeep,
+)
 from tillstar.plans.runs import Run
 from tillstar.plans.warehouse_refresh import refresh_warehouse as _refresh
 from tillstar.sources import schemas
@@ -482,6 +493,58 @@ def incremental_warehouse_load(spark, root):
     return incremental.incremental_warehouse_load(tables, target, small_masters=small)
 
 
+def strict_warehouse_load(spark, root):
+    """Write the warehouse without over-long names; returns each refused row and its sales."""
+    d = _data(spark, root)
+    dims = _dims(d)
+    tables = dims.tables() | {
+        "dim_date": build_dim_date(spark, root),
+        "fact_receipt_item": warehouse.build_fact_receipt_item(d.receipt_item, d.receipt, dims, stage=_checkpointed),
+        "fact_receipt": warehouse.build_fact_receipt(d.receipt_item, d.receipt, dims, stage=_checkpointed)}
+    return strict_load.strict_warehouse_load(tables, Run(spark, name="strict-warehouse"), small=dims.small)
+
+
+def roll_forward_months(spark, root):
+    """Close all months into fresh current tables; one row per month."""
+    return months.month_report(months.roll_forward_months(_data(spark, root), Run(spark, name="months").root))
+
+
+def run_bulk_corrections(spark, root):
+    d = _data(spark, root)
+    return upkeep.run_bulk_corrections(_adopted(d), d.employee)
+
+
+def archive_loaded_sales(spark, root):
+    d = _data(spark, root)
+    return upkeep.archive_loaded_sales(_adopted(d), d, _dims(d))
+
+
+def _adopted(d: SalesData) -> current.CurrentTables:
+    return current.adopted(d.spark, Run(d.spark, name="current").root, current.operational(d))
+
+
+def publish_report_tables(spark, root):
+    """Register all tables and the payment view in Spark's catalog; rows per name."""
+    d = _data(spark, root)
+    run = Run(spark, name="warehouse")
+    _refresh(d.store, d.employee, d.payment, d.promotion, d.product, d.receipt, d.receipt_item, run,
+             small_masters=all(d.is_small(t) for t in schemas.MASTER_TABLES))
+    tables = {n: d.table(n) for n in schemas.OPERATIONAL_TABLES} | {
+        n: run.read(n, schema) for n, schema in schemas.WAREHOUSE_TABLES.items()}
+    return named_tables.publish_tables(spark, tables)
+
+
+def takings_revisions(spark, root):
+    d = _data(spark, root)
+    arrived = d.basket.where("date_time is not null").groupBy("request_id").agg(
+        F.min("date_time").alias("date_time"), F.min("received_at").alias("received_at"))
+    sales = baskets.accepted_sales(d.basket, d.store, d.employee, d.payment, d.product, d.promotion).join(
+        arrived, "request_id")
+    pieces = receipt_edits.apply_receipt_edits(d.receipt, d.receipt_edit, d.employee).pieces
+    steps = pieces.select("receipt_id", F.inline("end.steps"))
+    return revisions.takings_revisions(d.receipt, steps, sales)
+
+
 def nightly_close(spark, root):
     return nightly.nightly_close(_data(spark, root))
 
@@ -534,6 +597,11 @@ def forecast_daily_units(spark, root):
     return analytics.forecast_daily_units(d.receipt_item, d.receipt, d.product)
 
 
+def price_elasticity(spark, root):
+    d = _data(spark, root)
+    return analytics.price_elasticity(d.receipt_item, d.receipt)
+
+
 def cluster_stores_by_mix(spark, root):
     d = _data(spark, root)
     return analytics.cluster_stores_by_mix(d.receipt_item, d.receipt, d.product, d.store,
@@ -566,7 +634,7 @@ def stream_apply_receipt_edits(spark, root):
     sink, checkpoint = _stream_run(spark, "edit-stream")
     stream_edits.start_edit_stream(d.receipt, d.employee, table_path(root, "receipt_edit"),
                                    sink, checkpoint).awaitTermination()
-    return stream_edits.current_receipts(d.receipt, sink)
+    return stream_edits.write_current(d.receipt, d.receipt_item, sink, Run(spark, name="edited"))
 
 
 def stream_reject_counts(spark, root):
@@ -581,4 +649,5 @@ def stream_store_sales_windows(spark, root):
     sink, checkpoint = _stream_run(spark, "window-stream")
     stream_windows.start_store_sales_windows(spark, table_path(root, "basket"), sink,
                                              checkpoint).awaitTermination()
+    stream_windows.close_open_windows(spark, sink)
     return stream_windows.window_counts(spark, sink)

@@ -233,6 +233,52 @@ def forecast_daily_units(items: DataFrame, receipt: DataFrame, product: DataFram
     )
 
 
+def price_elasticity(items: DataFrame, receipt: DataFrame, min_weeks: int = 8,
+                     min_spread: float = 1.05) -> DataFrame:
+    """How each product's weekly units respond to the price that customers paid.
+
+    Per product and week (from Monday), the price is what was paid per unit,
+    in cents.  The elasticity is the slope of the least-squares line of
+    ln(units) on ln(price): -2 means that one percent more costs two percent
+    of the units.  Products need ``min_weeks`` weeks with a price, and a
+    highest price of at least ``min_spread`` times the lowest.
+    """
+    lines = line_net(lines_on_receipts(
+        items.where("product_id is not null and quantity > 0"),
+        receipt.where("date_time is not null"), "date_time")).where("net is not null")
+    weeks = lines.groupBy("product_id", F.trunc(F.col("date_time").cast("date"), "week").alias("week")).agg(
+        F.sum("quantity").cast("decimal(20,0)").alias("units"),
+        (F.sum("net") * 1_000_000_000).cast("decimal(38,0)").alias("paid")).where("paid > 0")
+    # Whole numbers, so that half a cent always rounds up.
+    cents = F.expr("(2 * paid + units * 10000000) div (units * 20000000)")
+    priced = weeks.select("product_id", "units", cents.alias("cents")).where("cents > 0")
+    price = F.col("cents").cast("decimal(36,0)") * F.lit(Decimal("0.01"))
+    return priced.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("weeks"), F.min("cents").alias("low"), F.max("cents").alias("high"),
+        F.min(price).cast("decimal(38,2)").alias("low_price"), F.max(price).cast("decimal(38,2)").alias("high_price"),
+        F.regr_slope(F.log(F.col("units").cast("double")), F.log(price.cast("double"))).alias("elasticity"),
+    ).where((F.col("weeks") >= min_weeks) & (F.col("high") >= F.lit(Decimal(str(min_spread))) * F.col("low"))).select(
+        "product_id", "weeks", "low_price", "high_price", "elasticity")
+
+
+PRICE_ELASTICITY_SQL = """
+with ri as (select distinct * from receipt_item),
+w as (select ri.product_id, date_trunc('week', r.date_time) as week, sum(ri.quantity) as units,
+             sum(coalesce(ri.new_total_price, ri.total_price)) as paid
+      from ri join receipt r on ri.receipt_id = r.receipt_id
+      where ri.product_id is not null and ri.quantity > 0 and r.date_time is not null
+        and coalesce(ri.new_total_price, ri.total_price) is not null
+      group by 1, 2),
+p as (select *, (2 * cast(paid * 1000000000 as hugeint) + units * 10000000) // (units * 20000000) as cents
+      from w where paid > 0)
+select product_id, count(*) as weeks, cast(min(cents) * 0.01 as decimal(38,2)) as low_price,
+       cast(max(cents) * 0.01 as decimal(38,2)) as high_price,
+       regr_slope(ln(units), ln(cents / 100.0)) as elasticity
+from p where cents > 0 group by product_id
+having count(*) >= 8 and max(cents) * 100 >= min(cents) * 105
+"""
+
+
 def category_mix(items: DataFrame, receipt: DataFrame, product: DataFrame,
                  store: DataFrame) -> tuple[DataFrame, list[str]]:
     """Share of each product category in each store's net sales.

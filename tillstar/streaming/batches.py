@@ -2,16 +2,17 @@
 
 Every output of micro-batch ``N`` is written to ``<sink>/<table>/batch_id=N``
 with overwrite, so a batch that is replayed after a restart replaces its
-own files instead of adding to them.  State that later batches need (which
-requests were already recorded, which ids are taken) is read from the
-outputs of earlier batches only, so a replay sees exactly what the first
-attempt saw and produces the same rows.
+own files instead of adding to them.  What a batch carries on (open windows,
+the next free ids) it reads from the batch before it alone.  Which requests
+were seen is kept by Spark in a keyed state store on disk, so that a batch
+costs the same however many came before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.plans.runs import path_exists
 
@@ -41,6 +42,11 @@ class BatchSink:
             df = df.filter(F.col("batch_id") <= upto)
         return df
 
+    def carried(self, table: str, batch_id: int) -> DataFrame | None:
+        """What the batch before ``batch_id`` left in ``table``, or None for the first batch."""
+        path = f"{self.path(table)}/batch_id={batch_id - 1}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
     def final(self, table: str, schema=None) -> DataFrame:
         """Every batch of a table without the batch column (empty if none ran)."""
         df = self.read(table)
@@ -59,3 +65,28 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def new_requests(stream: DataFrame) -> DataFrame:
+    """Each request of a stream once, however much later a copy arrives."""
+    return stream.dropDuplicates(["request_id"])
+
+
+def start_batches(stream: DataFrame, write, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start ``write(batch, batch_id)`` on a stream, with its keyed state on disk.
+
+    With ``available_now`` the query ends once it has read what is there.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+        return writer.trigger(**trigger).start()
+    finally:
+        conf.set(_STATE_STORE, before)

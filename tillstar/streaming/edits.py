@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators import edits
+from tillstar.plans.runs import Run
 from tillstar.sources import schemas
-from tillstar.streaming.batches import BatchSink, stream_path
+from tillstar.streaming.batches import BatchSink, start_batches, stream_path
 
 _RECEIPT_COLS = schemas.RECEIPT.fieldNames()
 
@@ -58,12 +59,8 @@ def start_edit_stream(receipt: DataFrame, employee: DataFrame, source: str, sink
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(spark, source))
-    writer = stream.writeStream.foreachBatch(
-        EditBatches(receipt, employee, BatchSink(spark, sink_root))
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    return start_batches(stream, EditBatches(receipt, employee, BatchSink(spark, sink_root)),
+                         checkpoint, available_now)
 
 
 def _latest(sink: BatchSink) -> DataFrame | None:
@@ -94,3 +91,11 @@ def current_lines(items: DataFrame, sink_root: str) -> DataFrame:
         return items
     gone = latest.filter(F.col("deleted")).select("receipt_id")
     return items.join(gone, "receipt_id", "left_anti").select(*items.columns)
+
+
+def write_current(receipt: DataFrame, items: DataFrame, sink_root: str, run: Run) -> DataFrame:
+    """Publish both tables as the edits so far leave them: deleted receipts go with their lines."""
+    receipts = run.write(current_receipts(receipt, sink_root), "receipt")
+    run.write(current_lines(items, sink_root), "receipt_item")
+    run.publish()
+    return receipts

@@ -5,8 +5,8 @@ file stream source in arrival order.  Each micro-batch runs the batch
 ingestion on the requests it has not seen before, numbering receipts and
 lines after every id handed out so far, and writes headers, lines, rejects
 and the accepted list as that batch's outputs (see ``batches``).  Re-sent
-copies in later batches are skipped by an anti join against the requests
-already recorded; late baskets are recorded like any other.  The result
+copies are dropped by the stream's keyed state; late baskets are recorded
+like any other.  The result
 over a whole input equals the batch ingestion except for the receipt ids,
 which follow arrival order.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.operators import baskets
 from tillstar.sources import schemas
 from tillstar.sources.tables import SalesData
-from tillstar.streaming.batches import BatchSink, stream_path
+from tillstar.streaming.batches import BatchSink, new_requests, start_batches, stream_path
 
 ACCEPTED = "accepted"
 
@@ -37,18 +37,10 @@ class IngestBatches:
         self.base_ids = baskets.next_ids(data.table("receipt"), data.table("receipt_item"))
 
     def _next_ids(self, batch_id: int) -> tuple[int, int]:
-        taken = self.sink.read("next_ids", before=batch_id)
-        if taken is None:
-            return self.base_ids
-        row = taken.agg(F.max("next_receipt_id"), F.max("next_line_id")).first()
-        if row[0] is None:
-            return self.base_ids
-        return int(row[0]), int(row[1])
+        taken = self.sink.carried("next_ids", batch_id)
+        return self.base_ids if taken is None else tuple(taken.first())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.sink.read("processed", before=batch_id)
-        fresh = batch if seen is None else batch.join(
-            seen.select("request_id"), "request_id", "left_anti")
         first_receipt, first_line = self._next_ids(batch_id)
         d = self.data
 
@@ -58,7 +50,7 @@ class IngestBatches:
                 F.col("batch_id") == batch_id).drop("batch_id")
 
         out = baskets.ingest_receipts(
-            fresh, d.master("store"), d.master("employee"), d.master("payment"),
+            batch, d.master("store"), d.master("employee"), d.master("payment"),
             d.master("product"), d.master("promotion"), first_receipt_id=first_receipt,
             first_line_id=first_line, as_of=self.as_of, stage=stage,
         )
@@ -67,11 +59,6 @@ class IngestBatches:
         self.sink.write(out.lines, "receipt_item", batch_id)
         self.sink.write(out.rejects, "rejects", batch_id)
         accepted = self.sink.read(ACCEPTED, upto=batch_id).filter(F.col("batch_id") == batch_id)
-        rejected = self.sink.read("rejects", upto=batch_id).filter(F.col("batch_id") == batch_id)
-        self.sink.write(
-            accepted.select("request_id").unionByName(rejected.select("request_id")),
-            "processed", batch_id,
-        )
         used = accepted.agg(F.count(F.lit(1)).alias("n"), F.sum("n_lines").alias("lines")).first()
         self.sink.write(
             batch.sparkSession.createDataFrame(
@@ -91,12 +78,8 @@ def start_ingest_stream(data: SalesData, source: str, sink_root: str, checkpoint
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(spark, source))
-    writer = stream.writeStream.foreachBatch(
-        IngestBatches(data, BatchSink(spark, sink_root), as_of)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    return start_batches(new_requests(stream), IngestBatches(data, BatchSink(spark, sink_root), as_of),
+                         checkpoint, available_now)
 
 
 def ingested(spark, sink_root: str) -> DataFrame:

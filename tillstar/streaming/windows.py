@@ -1,13 +1,12 @@
 """Streaming counts in hourly windows.
 
-``store_sales_windows`` is a Structured Streaming aggregation: baskets are
-counted per store in tumbling hours of sale time, a basket counts only if it
-reached the server within 24 hours of its window's end, and copies are
-collapsed within the watermark.  The watermark follows the earlier of sale
-and arrival time, so a till whose clock runs ahead moves it no further than
-the arrivals do and costs no other basket.  Tills deliver in arrival order;
-25 hours then keep every basket that the 24-hour rule keeps, and let Spark
-free the state of old windows.  The same function runs on a static DataFrame.
+``store_sales_windows`` counts baskets per store in tumbling hours of sale
+time.  A basket counts only if it reached the server within 24 hours of its
+window's end.  As a stream, each micro-batch adds its baskets to the windows
+that are still open and emits those whose limit an arrival has passed, each
+once.  Only arrival time closes windows, so a till whose clock runs ahead
+costs no other basket.  Batches carry on the open windows alone: a day's
+worth, however long the stream runs.
 
 Reject counts per hour of arrival need the full basket validation, so they
 use ``foreachBatch``: each micro-batch validates the requests it sees for
@@ -19,45 +18,55 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators import baskets
+from tillstar.plans.runs import file_names
 from tillstar.sources import schemas
 from tillstar.sources.tables import SalesData
-from tillstar.streaming.batches import BatchSink, stream_path
+from tillstar.streaming.batches import BatchSink, new_requests, start_batches, stream_path
 
 LATENESS = dt.timedelta(hours=24)
-WATERMARK = "25 hours"
+_WINDOWS = "store_id bigint, window_start timestamp_ntz, baskets bigint, items bigint"
 
 
 def store_sales_windows(basket: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
     """Baskets and items per store and hour of sale, dropping very late arrivals."""
-    sold = F.col("date_time").cast("timestamp")
-    b = (
-        basket.filter(F.col("date_time").isNotNull())
-        .withColumn("_ts", sold)
-        .withColumn("_w", F.window("_ts", "1 hour"))
-        .filter(F.col("received_at").cast("timestamp")
-                <= F.col("_w.end") + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
-    )
-    if basket.isStreaming:
-        b = b.withColumn("_clock", F.least("_ts", F.col("received_at").cast("timestamp")))
-        b = b.withWatermark("_clock", WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
-        b = b.withColumn("_hour", F.window("_clock", "1 hour"))
-    else:
-        b = b.dropDuplicates(["request_id"])
+    start = F.date_trunc("hour", "date_time").cast("timestamp_ntz")
     n_items = F.when(F.col("items").isNull(), 0).otherwise(F.size("items"))
-    # A stream's state goes by the hour of the clock; window_counts adds these hours up.
-    hours = ["_hour"] if basket.isStreaming else []
-    return b.groupBy("store_id", "_w", *hours).agg(
-        F.count(F.lit(1)).cast("bigint").alias("baskets"),
-        F.sum(n_items).cast("bigint").alias("items"),
-    ).select(
-        "store_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"),
-        "baskets", "items", *[F.col("_hour.start").alias("clock_hour") for _ in hours],
-    )
+    on_time = basket.where("date_time is not null").withColumn("window_start", start).where(
+        F.col("received_at") <= F.col("window_start") + F.lit(dt.timedelta(hours=1) + lateness))
+    return on_time.dropDuplicates(["request_id"]).groupBy("store_id", "window_start").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum(n_items).cast("bigint").alias("items"))
+
+
+class WindowBatches:
+    """The ``foreachBatch`` function that counts baskets and emits closed windows."""
+
+    def __init__(self, sink: BatchSink, lateness: dt.timedelta = LATENESS):
+        self.sink, self.lateness = sink, lateness
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sink, batch = self.sink, batch.persist()
+        last = batch.agg(F.max("received_at").alias("clock"))
+        before, open_ = sink.carried("clock", batch_id), sink.carried("open_window", batch_id)
+        if before is not None:
+            last = last.union(before).agg(F.max("clock").alias("clock"))
+        sink.write(last, "clock", batch_id)
+        clock = sink.carried("clock", batch_id + 1).first().clock
+        counts = store_sales_windows(batch, self.lateness)
+        if open_ is not None:
+            counts = counts.unionByName(open_).groupBy("store_id", "window_start").agg(
+                F.sum("baskets").alias("baskets"), F.sum("items").alias("items"))
+        limit = F.col("window_start") + F.lit(dt.timedelta(hours=1) + self.lateness)
+        closed = F.coalesce(limit < F.lit(clock).cast("timestamp_ntz"), F.lit(False))
+        sink.write(counts.withColumn("closed", closed), "counted", batch_id)
+        counted = sink.carried("counted", batch_id + 1)
+        sink.write(counted.where("not closed").drop("closed"), "open_window", batch_id)
+        sink.write(counted.where("closed").drop("closed"), "windows", batch_id)
+        batch.unpersist()
 
 
 def _basket_stream(spark, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -68,35 +77,28 @@ def _basket_stream(spark, source: str, max_files_per_trigger: int | None) -> Dat
 
 
 def start_store_sales_windows(spark, source: str, sink_root: str, checkpoint: str,
-                              output_mode: str = "update",
                               max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Run the window counts; ``append`` emits each window once closed, ``update``
-    emits changed windows every batch so the newest version of each is current."""
-    sink = BatchSink(spark, sink_root)
+    """Count baskets as they arrive; table ``windows`` of the sink gets each window once closed."""
+    stream = new_requests(_basket_stream(spark, source, max_files_per_trigger))
+    return start_batches(stream, WindowBatches(BatchSink(spark, sink_root)), checkpoint, available_now)
+
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        sink.write(df, "windows", batch_id)
+def close_open_windows(spark, sink_root: str) -> None:
+    """Emit the windows still open at the end of the input.
 
-    counts = store_sales_windows(_basket_stream(spark, source, max_files_per_trigger))
-    writer = counts.writeStream.outputMode(output_mode).foreachBatch(write).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    They take the place of the next batch.  Should more input arrive after
+    all, that batch overwrites them and goes on from the open windows.
+    """
+    sink = BatchSink(spark, sink_root)
+    batches = [int(n.split("=")[1]) for n in file_names(spark, sink.path("open_window")) if "=" in n]
+    if batches:
+        sink.write(sink.carried("open_window", max(batches) + 1), "windows", max(batches) + 1)
 
 
 def window_counts(spark, sink_root: str) -> DataFrame:
-    """Counts per store and window, from the newest emitted version of each row."""
-    rows = BatchSink(spark, sink_root).read("windows")
-    if rows is None:
-        return spark.createDataFrame(
-            [], "store_id bigint, window_start timestamp_ntz, baskets bigint, items bigint")
-    # One row per window and batch that updated it: each group is small.
-    w = Window.partitionBy("store_id", "window_start", "clock_hour").orderBy(F.desc("batch_id"))
-    newest = rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-    return newest.groupBy("store_id", "window_start").agg(
-        F.sum("baskets").alias("baskets"), F.sum("items").alias("items"))
+    """All windows emitted so far."""
+    return BatchSink(spark, sink_root).final("windows", _WINDOWS)
 
 
 class RejectBatches:
@@ -108,16 +110,11 @@ class RejectBatches:
         self.as_of = as_of
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.sink.read("seen", before=batch_id)
-        fresh = batch.dropDuplicates(["request_id"])
-        if seen is not None:
-            fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        self.sink.write(fresh.select("request_id", "received_at"), "seen", batch_id)
-        arrivals = self.sink.read("seen", upto=batch_id).filter(
-            F.col("batch_id") == batch_id).drop("batch_id")
+        self.sink.write(batch.select("request_id", "received_at"), "arrival", batch_id)
+        arrivals = self.sink.carried("arrival", batch_id + 1)
         d = self.data
         reasons = baskets.reject_baskets(
-            fresh, d.master("store"), d.master("employee"), d.master("payment"),
+            batch, d.master("store"), d.master("employee"), d.master("payment"),
             d.master("product"), self.as_of,
         )
         hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
@@ -129,13 +126,8 @@ class RejectBatches:
 def start_reject_counts(data: SalesData, source: str, sink_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    spark = data.spark
-    writer = _basket_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
-        RejectBatches(data, BatchSink(spark, sink_root))
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    stream = new_requests(_basket_stream(data.spark, source, max_files_per_trigger))
+    return start_batches(stream, RejectBatches(data, BatchSink(data.spark, sink_root)), checkpoint, available_now)
 
 
 def reject_counts(spark, sink_root: str) -> DataFrame:
