@@ -7,6 +7,7 @@ written and read again, so a lost executor repeats no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.llm.mixture import mixed_documents
 from tillstar.llm.simhash import first_of_each_group
@@ -51,9 +52,15 @@ STAGES = [
 ]
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without doc_id a negative one from their text, so that each stage judges them too."""
+    own = -F.abs(F.shiftright(F.xxhash64("text"), 1)) - 1
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
-    docs = read(spark, sf_dir, "documents")
+    docs = with_ids(read(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"stage-{name}")
     return docs

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from tillstar.llm import mixture
@@ -21,6 +22,20 @@ def test_flight_keeps_counts_and_sizes():
     assert set(mixture.land(sizes, out)) <= {0.0, 1.0}
 
 
+def test_landing_is_the_nearest_of_all_subsets():
+    rng = random.Random(6)
+    for _ in range(200):
+        sizes = [rng.randrange(1, 60) for _ in range(6)]
+        chances = [rng.choice([0.0, 1.0, 0.2, 0.5, 0.9]) for _ in sizes]
+        want = sum(p * s for p, s in zip(chances, sizes))
+        out = mixture.land(sizes, chances)
+        assert all(o == p for o, p in zip(out, chances) if p in (0, 1))
+        nearest = min(abs(sum(s for s, t in zip(sizes, take) if t) - want)
+                      for take in itertools.product((0, 1), repeat=6)
+                      if all(t == p for t, p in zip(take, chances) if p in (0, 1)))
+        assert abs(abs(sum(p * s for p, s in zip(out, sizes)) - want) - nearest) < 1e-9
+
+
 def test_targets_reshare_what_a_source_cannot_give(spark):
     # Weights 1, 2, 3, 1 over 700 words; b is held to 3 times 10 words.
     rows = [("a", 300), ("b", 10), ("é", 300), (None, 90)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tillstar.llm import toxicity
+from tillstar.llm.byte_words import text_slices
 
 DOCS = "doc_id long, text string, score string"
 
@@ -40,6 +42,37 @@ def test_windows_cover_every_word():
     assert seen == set(range(400)) and set(owner) == set(range(5))
 
 
+def test_a_score_is_that_of_its_worst_window():
+    """Each window scored alone by a plain loop over its words."""
+    rng = np.random.default_rng(9)
+    net = toxicity.WindowNetwork()
+    net.p = {k: rng.normal(size=v.shape) for k, v in net.p.items()}
+    model = toxicity.ToxicityModel(rng.normal(size=1 << toxicity.BITS), rng.normal(size=1 << toxicity.BITS), net, 1, 0)
+    texts = ["", "one", " ".join(f"w{i}" for i in range(77)), "a bb ccc"]
+    (_, _, words), = text_slices(pa.array([t + "\n" for t in texts]), 1 << 20)
+    inputs, p = toxicity.word_inputs(words, model.words, model.grams), net.p
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def states(xs, way):
+        h, out = np.zeros(net.hidden), []
+        for x in xs:
+            fed = x @ p["in" + way] + p["bias" + way]
+            update, reset = np.split(sigmoid(fed[:2 * net.hidden] + h @ p["gate" + way]), 2)
+            h = h + update * (np.tanh(fed[2 * net.hidden:] + (reset * h) @ p["cand" + way]) - h)
+            out.append(h)
+        return np.array(out)
+
+    found = toxicity.highest_odds(words, model)
+    for i in range(1, len(texts)):
+        own, odds = inputs[words.first[i]:words.first[i + 1]], []
+        for begin in range(0, max(1, len(own) - (toxicity.WINDOW - toxicity.STRIDE)), toxicity.STRIDE):
+            xs = own[begin:begin + toxicity.WINDOW]
+            h = np.hstack([states(xs, "f"), states(xs[::-1], "b")[::-1]])
+            looks = np.exp(h @ p["look"])
+            odds.append(looks / looks.sum() @ h @ p["out"] + p["shift"][0])
+        assert abs(found[i] - max(odds)) < 1e-4
+
+
 def test_one_bad_word_in_a_long_text(spark):
     rng = random.Random(8)
 

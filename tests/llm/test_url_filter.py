@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tillstar.llm import url_filter
@@ -60,3 +65,41 @@ def test_rare_words_keep_their_weight(spark):
 
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_scores_match_a_plain_classifier(spark):
+    # Made-up URLs; some words stand run together in the hosts.
+    rng = random.Random(5)
+    words = ["red", "tea", "loan", "win", "news", "cash", "garden"]
+    urls = [f"http://{''.join(rng.choices(words, k=2))}.{rng.choice(['com', 'net'])}/"
+            f"{rng.choice(['de', 'fr', 'x'])}/{'-'.join(rng.choices(words, k=3))}{rng.randrange(40)}" for _ in range(80)]
+    out = {r.page_id: r for r in url_filter.judge_urls(
+        spark.createDataFrame([(i, u, "x", None) for i, u in enumerate(urls)], PAGES)).collect()}
+    counts, names = Counter(), {}
+    for i, u in enumerate(urls):
+        host, path = re.fullmatch(r"http://([^/]*)(.*)", u).groups()
+        counts.update(w for w in re.findall(r"[a-z]+", path) if len(w) > 1)
+        names[i] = [(k, "0" * len(n) if n.isdigit() else n) for k, text in (("h:", host), ("p:", path))
+                    for n in re.findall(r"[a-z]+|\d+", text)]
+    split = url_filter.WordSplitter(counts).split
+    tokens = {i: [k + (f"#{len(w)}" if w.isdigit() else w) for k, n in row for w in split(n)] for i, row in names.items()}
+    label = {i: "block" if ".com/de/" in u else "allow" if ".com/fr/" in u else None for i, u in enumerate(urls)}
+    uses = {v: Counter(t for i in tokens if label[i] == v for t in tokens[i]) for v in ("block", "allow")}
+    b, a = uses["block"], uses["allow"]
+    n = len(set(b) | set(a))
+    unseen = math.log((a.total() + n + 1) / (b.total() + n + 1))
+    ruled = Counter(label.values())
+    for i in tokens:
+        odds = math.log((ruled["block"] + 1) / (ruled["allow"] + 1)) + sum(
+            math.log((b[t] + 1) / (a[t] + 1)) + unseen for t in tokens[i])
+        assert abs(out[i].block_score - 1 / (1 + math.exp(-odds))) < 1e-9
+        assert out[i].verdict == (label[i] or ("block" if odds > 0 else "allow"))
+
+
+def test_long_names_split_like_short_ones(spark):
+    words = spark.createDataFrame([("garden", 5), ("news", 3), ("en", 1)], "w string, n bigint")
+    names = ["gardennews" * 400, "q" * 2500, "news", ""]
+    out = {r.name: tuple(r.words) for r in url_filter.split_names(
+        spark.createDataFrame([(n,) for n in names], "name string"), words).collect()}
+    split = url_filter.WordSplitter({"garden": 5, "news": 3, "en": 1}).split
+    assert out == {n: split(n) for n in names} and len(out[names[0]]) == 800

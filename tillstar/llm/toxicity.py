@@ -255,10 +255,11 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
 def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``(doc_id, score)`` of every text, learning from ``labelled`` (doc_id, text, toxic).
 
+    Of more than ``sample_rows`` labelled texts, about as many are learned from.
     Scores lie between 0 and 1.  Null texts are scored as empty ones.  Where
     the labels hold no toxic or no other document, all texts get one score.
     """
-    sample = labelled.where("toxic in (0, 1)").select("toxic", lowered(F.col("text")).alias("text"))
+    sample = bounded_sample(labelled.where("toxic in (0, 1)"), "doc_id", sample_rows).select("toxic", lowered(F.col("text")).alias("text"))
     model = learn_toxicity(sample.toArrow())
     if isinstance(model, float):
         return documents.select("doc_id", F.lit(model).alias("score"))

@@ -22,7 +22,10 @@ from tillstar.llm.staging import broadcast_if_small, read, staged
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
+# Longer words are not looked up: a name that holds one is split as if it were unknown.
 LONGEST_WORD = 24
+# Letters of a name whose parts are listed in one row.
+_PIECE = 1000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TOKEN = re.compile(r"[^\W\d_]+|\d+")
 
@@ -94,13 +97,21 @@ def _split(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordB
 def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """``(name, words)`` for distinct names, by the counts ``(w, n)`` of all words."""
     total = words.agg(F.sum("n").alias("n")).first().n or 0
-    begins = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("begin"))
-    parts = begins.select("name", F.explode(F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("begin") + 1)),
-        lambda n: F.substring(F.col("name"), F.col("begin"), n))).alias("w"))
-    known = parts.join(broadcast_if_small(words, 16 + F.octet_length("w")), "w", "left").groupBy("name").agg(
-        F.collect_set(F.when(F.col("n").isNotNull(), F.struct("w", "n"))).alias("known"))
-    return known.mapInArrow(partial(_split, total=total), "name string, words array<string>")
+    names = staged(names.select("name", F.monotonically_increasing_id().alias("number")), "url-split-names")
+    # Pieces overlap by a word, so that a long name costs no more for each letter than a short one.
+    pieces = names.select("number", F.explode(F.transform(
+        F.sequence(F.lit(0), F.floor((F.length("name") - 1) / _PIECE).cast("int")),
+        lambda i: F.col("name").substr(i * _PIECE + 1, F.lit(_PIECE + LONGEST_WORD - 1)))).alias("piece"))
+    parts = pieces.select("number", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(_PIECE), F.length("piece"))),
+        lambda begin: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("piece") - begin + 1)),
+            lambda n: F.col("piece").substr(begin, n))))).alias("w"))
+    known = parts.join(broadcast_if_small(words, 16 + F.octet_length("w")), "w").groupBy("number").agg(
+        F.collect_set(F.struct("w", "n")).alias("known"))
+    none = F.array().cast("array<struct<w: string, n: bigint>>")
+    return names.join(known, "number", "left").select("name", F.coalesce("known", none).alias("known")).mapInArrow(
+        partial(_split, total=total), "name string, words array<string>")
 
 
 def name_odds(names: DataFrame, words: DataFrame) -> DataFrame:
