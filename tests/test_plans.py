@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows
 from tillstar.operators import baskets, edits, warehouse
 from tillstar.plans import incremental, maintenance, nightly
+from tillstar.plans.current import CurrentTables
 from tillstar.plans.runs import Run
 from tillstar.plans.warehouse_refresh import refresh_warehouse
 from tillstar.sources import schemas
@@ -61,9 +62,9 @@ def test_refresh_writes_checked_tables_and_publishes(spark, data):
 def test_incremental_load_matches_full_refresh_after_changes(spark, data):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
     first = _tables(data)
-    incremental.incremental_warehouse_load(first, root)
-    v1 = incremental.latest_published(spark, root)
-    keys_before = {r.product_id: r.dim_product_id for r in v1.read("dim_product").collect()}
+    incremental.incremental_warehouse_load(first, root, range_ids=400)
+    current = CurrentTables(spark, root)
+    keys_before = {r.product_id: r.dim_product_id for r in current.read("dim_product").collect()}
 
     # The next day's inputs: new receipts from baskets, edits applied, and
     # one product repriced (a made-up price change for the test).
@@ -81,8 +82,7 @@ def test_incremental_load_matches_full_refresh_after_changes(spark, data):
                                         F.lit(dt.datetime(2025, 1, 5)).cast("timestamp_ntz"))
                  .otherwise(F.col("last_updated")))
     second = dict(first, receipt=result.receipts, receipt_item=items, product=product)
-    incremental.incremental_warehouse_load(second, root)
-    v2 = incremental.latest_published(spark, root)
+    incremental.incremental_warehouse_load(second, root, range_ids=400)
 
     full = warehouse.Dimensions(second["store"], second["employee"], second["product"],
                                 second["promotion"], second["payment"])
@@ -90,30 +90,37 @@ def test_incremental_load_matches_full_refresh_after_changes(spark, data):
         "fact_receipt_item": warehouse.build_fact_receipt_item(items, result.receipts, full),
         "fact_receipt": warehouse.build_fact_receipt(items, result.receipts, full),
     }
-    got_facts = {n: v2.read(n) for n in ("fact_receipt_item", "fact_receipt")}
-    got_dims = {d: v2.read(d) for d in incremental.DIMENSIONS}
+    got_facts = {n: current.read(n) for n in ("fact_receipt_item", "fact_receipt")}
+    got_dims = {d: current.read(d) for d in incremental.DIMENSIONS}
     exp_dims = {d: getattr(full, d) for d in incremental.DIMENSIONS}
     got_items, got_receipts = _natural_facts(got_facts, got_dims)
     exp_items, exp_receipts = _natural_facts(expect_facts, exp_dims)
     assert_same_rows(got_items, exp_items)
     assert_same_rows(got_receipts, exp_receipts)
-    keys_after = {r.product_id: r.dim_product_id for r in v2.read("dim_product").collect()}
+    keys_after = {r.product_id: r.dim_product_id for r in current.read("dim_product").collect()}
     assert keys_after == keys_before
     assert got_facts["fact_receipt_item"].select("fact_receipt_item_id").distinct().count() \
         == got_facts["fact_receipt_item"].count()
 
 
-def test_unpublished_load_is_ignored(spark, data):
+def test_one_changed_receipt_leaves_other_ranges(spark, data):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
-    incremental.incremental_warehouse_load(_tables(data), root)
-    # A load that stopped half way: a version folder without its marker.
-    Run(spark, f"{root}/v=000002").write(spark.range(1), "dim_store")
-    assert incremental.latest_published(spark, root).root.endswith("v=000001")
-    report = {r.table_name: r.rows for r in
-              incremental.incremental_warehouse_load(_tables(data), root).collect()}
-    assert incremental.latest_published(spark, root).root.endswith("v=000003")
-    v1 = Run(spark, f"{root}/v=000001")
-    assert report["fact_receipt_item"] == v1.read("fact_receipt_item").count()
+    tables = _tables(data)
+    incremental.incremental_warehouse_load(tables, root, range_ids=300)
+    current = CurrentTables(spark, root)
+    facts = ("fact_receipt", "fact_receipt_item", "snapshot_receipt", "snapshot_receipt_item")
+    before = {(n, p["id_range"]): p["path"] for n in facts for p in current.entry()["tables"][n]["parts"]}
+    rows = {n: current.read(n).count() for n in facts}
+    one = current.read("fact_receipt").first()
+    number = int(one.receipt_number)
+    changed = tables["receipt"].withColumn("total_price", F.when(
+        F.col("receipt_id") == number, F.lit(Decimal("1.5"))).otherwise(F.col("total_price")).cast("decimal(24,9)"))
+    incremental.incremental_warehouse_load(tables | {"receipt": changed}, root, range_ids=300)
+    after = {(n, p["id_range"]): p["path"] for n in facts for p in current.entry()["tables"][n]["parts"]}
+    assert {k for k in after if after[k] != before.get(k)} - {(n, -1) for n in facts} == {(n, number // 300) for n in facts}
+    assert rows == {n: current.read(n).count() for n in facts}
+    now = current.read("fact_receipt").where(F.col("receipt_number") == str(number)).collect()
+    assert [(r.fact_receipt_id, r.final_amount) for r in now] == [(one.fact_receipt_id, Decimal("1.5"))]
 
 
 def test_nightly_close_counts_and_restart(spark, data):

@@ -487,9 +487,11 @@ def incremental_warehouse_load(spark, root):
     small = all(d.is_small(t) for t in schemas.MASTER_TABLES)
     tables = {n: (d.master(n) if n in schemas.MASTER_TABLES else d.table(n))
               for n in schemas.OPERATIONAL_TABLES}
-    target = Run(spark, name="warehouse-versions").root
-    incremental.incremental_warehouse_load(tables, target, small_masters=small)
-    # A second load over unchanged inputs finds nothing to rebuild.
+    target = Run(spark, name="warehouse").root
+    # The first load ends with the last full month; the second picks up what came since.
+    last = d.receipt.agg(F.max("date_time")).first()[0]
+    early = d.receipt.where(F.col("date_time") < F.trunc(F.lit(last).cast("date"), "month"))
+    incremental.incremental_warehouse_load(tables | {"receipt": early}, target, small_masters=small)
     return incremental.incremental_warehouse_load(tables, target, small_masters=small)
 
 
