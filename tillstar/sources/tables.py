@@ -4,9 +4,9 @@ Tables are Parquet directories or files named ``<root>/<table>.parquet``.
 They are always read with their declared schema, so a column that an older
 file lacks reads as NULL and a column of a conflicting type fails the scan of
 that table.  Master tables (stores, employees, payments, promotions,
-products) are small and of fixed size; ``SalesData.master`` checks that bound
-with a capped count before it marks a table for broadcast, and otherwise
-leaves the join strategy to Spark.
+products) are small and of fixed size; ``SalesData.master`` checks the size of
+the files and a capped count before it marks a table for broadcast, and
+otherwise leaves the join strategy to Spark.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from tillstar.sources import schemas
 
-# Largest master table we are willing to broadcast to every executor.
+# Largest master table we are willing to broadcast to every executor, in rows and in bytes of its files.
 MASTER_BROADCAST_ROWS = 2_000_000
+MASTER_BROADCAST_BYTES = 32 << 20
 
 
 def table_path(root: str, name: str) -> str:
@@ -80,8 +81,8 @@ class SalesData:
         if name not in self._small:
             key = _fingerprint(self.spark, table_path(self.root, name))
             if key not in _SIZE_CHECKS:
-                n = df.limit(MASTER_BROADCAST_ROWS + 1).count()
-                _SIZE_CHECKS[key] = n <= MASTER_BROADCAST_ROWS
+                _SIZE_CHECKS[key] = (key[1] <= MASTER_BROADCAST_BYTES
+                                     and df.limit(MASTER_BROADCAST_ROWS + 1).count() <= MASTER_BROADCAST_ROWS)
             self._small[name] = _SIZE_CHECKS[key]
         return F.broadcast(df) if self._small[name] else df
 
