@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import keys, text
-from tillstar.operators.common import distinct_lines
+from tillstar.operators.common import by_line, distinct_lines
 
 
 def rebuild_baskets(receipt: DataFrame, items: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def dedupe_receipt_items(items: DataFrame) -> DataFrame:
     """One row per line id with its columns and the number of copies stored."""
     cols = [c for c in items.columns if c != "receipt_item_id"]
     return (
-        items.groupBy("receipt_item_id")
+        by_line(items, "receipt_item_id").groupBy("receipt_item_id")
         .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
         .select("receipt_item_id", *cols, "copies")
     )
