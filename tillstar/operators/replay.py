@@ -64,10 +64,11 @@ def receipt_journal(receipt: DataFrame, items: DataFrame, product: DataFrame) ->
     ``keys.number_within``, which spreads a receipt with very many lines over
     several tasks instead of holding it in one window.
     """
-    lines = keys.number_within(
-        distinct_lines(items).join(receipt.select("receipt_id"), "receipt_id").join(
-            product.select("product_id", "product_name"), "product_id", "left"),
-        "receipt_id", "receipt_item_id", "line_no")
+    stored = distinct_lines(items).join(receipt.select("receipt_id"), "receipt_id").select(
+        "receipt_id", "receipt_item_id", "product_id", "quantity", "total_price", "new_total_price")
+    # Names come last, so that no shuffle of the lines carries them.
+    lines = keys.number_within(stored, "receipt_id", "receipt_item_id", "line_no").join(
+        product.select("product_id", "product_name"), "product_id", "left")
     amount = F.coalesce(F.col("new_total_price"), F.col("total_price").cast("decimal(24,9)"))
     discounted = F.col("new_total_price").isNotNull()
     shown = text.decimal_text(amount)
