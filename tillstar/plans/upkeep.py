@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import money
+from tillstar.functions import keys, money
 from tillstar.operators import corrections as fix
 from tillstar.operators import warehouse
 from tillstar.operators.common import distinct_lines
@@ -25,7 +25,9 @@ def changed_values(old: DataFrame, new: DataFrame, table_name: str) -> DataFrame
     """
     key, *columns = [c for c in old.columns if c not in ("date_time", "last_updated")]
     number = "decimal(38,9)"
-    was, now = (df.dropDuplicates([key]).select(key, F.struct(*columns).alias(side))
+    # Nearly all rows are single, so they are shuffled before copies collapse, both tables alike.
+    partitions = keys.default_buckets(old)
+    was, now = (df.repartition(partitions, key).dropDuplicates([key]).select(key, F.struct(*columns).alias(side))
                 for df, side in ((old, "was"), (new, "now")))
     value = F.explode(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"was.{c}").cast(number).alias("old_value"),
@@ -44,7 +46,8 @@ def run_bulk_corrections(current: CurrentTables, employee: DataFrame,
     """
     run = Run(current.spark, name="corrections")
     receipt, items = current.read("receipt"), current.read("receipt_item")
-    new = fix.assign_payments(fix.recompute_totals(receipt, items, as_of), as_of=as_of)
+    # Written once: the lines, the receipts and the refusals below all start from these totals.
+    new = run.write(fix.assign_payments(fix.recompute_totals(receipt, items, as_of), as_of=as_of), "totals")
     lines = fix.sync_line_timestamps(fix.default_promotion(items, as_of=as_of), new)
     lines = fix.backfill_discounts(fix.assign_promotions(lines, as_of=as_of), as_of=as_of)
     lines = fix.remap_promotion(lines, as_of=as_of)
