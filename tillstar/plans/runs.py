@@ -65,8 +65,11 @@ class Run:
         return tables.table_path(self.root, name)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a table of this run (replacing a partial one) and read it back."""
-        df.write.mode("overwrite").parquet(self.table_path(name))
+        """Write a table of this run (replacing a partial one) and read it back.
+
+        Tables are written once and read by several steps, so they are packed tightly.
+        """
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.table_path(name))
         return self.read(name, df.schema)
 
     def read(self, name: str, schema=None) -> DataFrame:
