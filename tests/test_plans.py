@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows
 from tillstar.operators import baskets, edits, warehouse
 from tillstar.plans import incremental, maintenance, nightly
 from tillstar.plans.current import CurrentTables
-from tillstar.plans.runs import Run
+from tillstar.plans.runs import Run, file_names
 from tillstar.plans.warehouse_refresh import refresh_warehouse
 from tillstar.sources import schemas
 from tillstar.sources.tables import SalesData
@@ -130,6 +130,9 @@ def test_nightly_close_counts_and_restart(spark, data):
     distinct = data.table("basket").select("request_id").distinct().count()
     assert first["accepted"] + first["rejected"] == distinct
     assert first["fact_receipt_item"] == run.read("fact_receipt_item").count()
+    # Old and new lines are written together once, after the edits.
+    assert {n for n in file_names(spark, run.root) if n.endswith("receipt_item.parquet")} == {
+        "new_receipt_item.parquet", "receipt_item.parquet", "fact_receipt_item.parquet"}
     again = {r.stage: r.rows for r in nightly.nightly_close(data, run).collect()}
     assert again == first
 

@@ -35,21 +35,9 @@ def nightly_close(data: SalesData, run: Run | None = None,
         items = previous.read("receipt_item", schemas.RECEIPT_ITEM)
     ingested = jobs.run_ingest(data, run, receipt=receipt, receipt_item=items, as_of=as_of,
                                previous=previous)
-    if not run.done("combine"):
-        run.write(
-            receipt.unionByName(ingested.receipt.select(*schemas.RECEIPT.fieldNames())),
-            "combined_receipt",
-        )
-        run.write(
-            items.unionByName(
-                ingested.receipt_item.select(*schemas.RECEIPT_ITEM.fieldNames())
-            ),
-            "combined_receipt_item",
-        )
-        run.mark("combine")
     edited = jobs.run_receipt_edits(
-        run.read("combined_receipt", schemas.RECEIPT),
-        run.read("combined_receipt_item", schemas.RECEIPT_ITEM),
+        receipt.unionByName(ingested.receipt.select(*schemas.RECEIPT.fieldNames())),
+        items.unionByName(ingested.receipt_item.select(*schemas.RECEIPT_ITEM.fieldNames())),
         data.table("receipt_edit"), data.master("employee"), run,
         previous.read("processed_edit") if previous else None,
     )
