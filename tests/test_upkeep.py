@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows
 from tillstar.operators import baskets, edits, reports, revisions, warehouse
 from tillstar.plans import named_tables, strict_load, upkeep
 from tillstar.plans.current import adopted, operational
-from tillstar.plans.runs import Run
+from tillstar.plans.runs import Run, file_names
 from tillstar.sources.tables import SalesData
 
 
@@ -100,6 +100,15 @@ def test_published_names_answer_in_sql(spark, data):
     assert sum(r.card for r in spark.sql(sql).collect()) == sum(r.card for r in expect.collect()) + 1
 
 
+def test_tables_that_a_run_holds_are_published_where_they_are(spark, data):
+    run = Run(spark, name="held")
+    tables = {n: run.write(data.table(n), n) for n in ("receipt", "store", "payment")}
+    files = file_names(spark, run.table_path("receipt"))
+    named_tables.publish_tables(spark, tables, "held_test", run, written=["receipt", "store", "payment"])
+    assert file_names(spark, run.table_path("receipt")) == files
+    assert_same_rows(spark.table("held_test.receipt").collect(), data.table("receipt").collect())
+
+
 def test_rows_with_long_names_take_their_sales_along(spark):
     day = dt.datetime(2024, 5, 6)
     make = spark.createDataFrame

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,18 @@ order by card desc nulls first, cash desc nulls first, scan desc nulls first
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "tillstar",
-                   run: Run | None = None) -> DataFrame:
+                   run: Run | None = None, written: Iterable[str] = ()) -> DataFrame:
     """Register ``tables`` and the payment view in ``database``; rows per name.
 
     Rows are written to a new run folder first, and each name then points at
     its folder: publishing again replaces what a name answers with, and a run
     that fails while writing changes no name.  The tables keep their column
-    names, order and types, and take inserts like any other.
+    names, order and types, and take inserts like any other.  Tables named in
+    ``written`` are in the run folder already and are not copied.
     """
     run = run or Run(spark, name="published")
-    for name, df in tables.items():
-        run.write(df, name)
+    for name in [n for n in tables if n not in written]:
+        run.write(tables[name], name)
     spark.sql(f"create database if not exists {database} location '{shared_dir(spark)}/{database}.db'")
     for name, df in tables.items():
         spark.sql(f"drop table if exists {database}.{name}")
