@@ -51,6 +51,13 @@ def test_amounts_that_change_day(spark):
     assert got == {1: (5, 8, 0, 3), 2: (5, 0, 5, 0), 3: (0, 0, 0, 0)}
 
 
+def test_facts_find_their_day_before_they_are_numbered(spark):
+    receipt = spark.createDataFrame([(1, at(1)), (2, None)], "receipt_id long, date_time timestamp_ntz")
+    facts = spark.createDataFrame([(1, 20240503), (2, 20240503), (3, 20240503)], "receipt_id long, date_id long")
+    assert {tuple(r) for r in repairs.with_sale_day(facts, receipt).collect()} == {
+        (1, 20240501, 20240503), (2, None, 20240503)}
+
+
 def test_jobs_keep_their_balances(spark, data_root):
     root = f"{data_root}/sf0.001"
     days = catalog.restate_facts_by_sale_day(spark, root).collect()

@@ -110,11 +110,14 @@ def with_new_totals(receipt: DataFrame, totals: DataFrame, as_of: dt.datetime |
 def with_sale_day(facts: DataFrame, receipt: DataFrame) -> DataFrame:
     """Date either fact table by its receipts' day of sale; ``booked_id`` keeps the day before.
 
-    ``date_id`` is null where the time of sale is unknown.
+    ``date_id`` is null where the time of sale is unknown.  Facts that are not
+    numbered yet have a ``receipt_id``, by which they find their receipts sooner.
     """
-    sales = receipt.select(F.col("receipt_id").cast("string").alias("receipt_number"),
+    number = F.col("receipt_id").cast("string").alias("receipt_number")
+    key = "receipt_id" if "receipt_id" in facts.columns else "receipt_number"
+    sales = receipt.select(key if key == "receipt_id" else number,
                            calendar.date_id(F.col("date_time")).alias("_sale_id"))
-    return facts.withColumnRenamed("date_id", "booked_id").join(sales, "receipt_number").withColumnRenamed(
+    return facts.withColumnRenamed("date_id", "booked_id").join(sales, key).withColumnRenamed(
         "_sale_id", "date_id").select(*facts.columns, "booked_id")
 
 
