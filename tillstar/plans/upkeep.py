@@ -64,11 +64,17 @@ def run_bulk_corrections(current: CurrentTables, employee: DataFrame,
 
 def loaded_whole(receipt: DataFrame, lines: DataFrame, fact_receipt: DataFrame,
                  fact_item: DataFrame) -> DataFrame:
-    """Ids of receipts that the warehouse holds with each of their distinct lines."""
+    """Receipts that the warehouse holds with each of their distinct lines, and how many those are.
+
+    ``lines`` come from ``distinct_lines``; the facts are shuffled into as many partitions.
+    """
+    partitions = keys.default_buckets(lines)
     offered = lines.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("lines"))
-    loaded = fact_item.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("facts"))
-    return receipt.select("receipt_id").join(fact_receipt.select("receipt_id"), "receipt_id", "left_semi").join(
-        offered, "receipt_id").join(loaded, "receipt_id").where("lines = facts").select("receipt_id")
+    loaded = fact_item.repartition(partitions, "receipt_id").groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("facts"))
+    heads = fact_receipt.select("receipt_id").repartition(partitions, "receipt_id")
+    return receipt.select("receipt_id").join(heads, "receipt_id", "left_semi").join(
+        offered, "receipt_id").join(loaded, "receipt_id").where("lines = facts").select("receipt_id", "lines")
 
 
 def archive_loaded_sales(current: CurrentTables, data: SalesData, dims: warehouse.Dimensions,
@@ -83,12 +89,15 @@ def archive_loaded_sales(current: CurrentTables, data: SalesData, dims: warehous
     run = Run(current.spark, name="archive")
     receipt, items = current.read("receipt"), current.read("receipt_item")
     due = receipt.where(F.col("date_time") < F.lit(cutoff))
-    lines = items.join(due.select("receipt_id"), "receipt_id", "left_semi")
-    facts = {"fact_receipt": run.write(warehouse.measure_receipts(lines, due, dims), "fact_receipt"),
-             "fact_receipt_item": run.write(warehouse.measure_receipt_items(lines, due, dims), "fact_receipt_item")}
-    moved = run.write(loaded_whole(due, distinct_lines(lines), facts["fact_receipt"],
+    # Lines meet the due receipts in the one shuffle that also collapses their copies.
+    facts = {"fact_receipt": run.write(warehouse.measure_receipts(items, due, dims), "fact_receipt"),
+             "fact_receipt_item": run.write(warehouse.measure_receipt_items(items, due, dims), "fact_receipt_item")}
+    whole = run.write(loaded_whole(due, distinct_lines(items), facts["fact_receipt"],
                                    facts["fact_receipt_item"]), "moved")
-    ranges = current.ranges(moved)
+    ranges = current.ranges(whole)
+    # Joins take over these partitions, whose number follows the size of the lines.
+    whole = whole.repartition(keys.default_buckets(items), "receipt_id")
+    moved = whole.select("receipt_id")
     replaced, added = {}, {}
     for name in ("receipt", "receipt_item") if ranges else ():
         rows = current.read(name, ranges)
@@ -97,13 +106,10 @@ def archive_loaded_sales(current: CurrentTables, data: SalesData, dims: warehous
             rows.join(moved, "receipt_id", "left_semi").select(rows.columns), f"archived_{name}")
     for name, rows in facts.items() if ranges else ():
         added[f"archived_{name}"] = current.written(rows.join(moved, "receipt_id", "left_semi"), f"archived_{name}")
-    counts = distinct_lines(lines).join(moved, "receipt_id", "left_semi").groupBy("receipt_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    gone = F.col("moved").isNotNull()
-    report = run.write(due.join(moved.withColumn("moved", F.lit(True)), "receipt_id", "left").join(
-        counts, "receipt_id", "left").groupBy(F.trunc(F.col("date_time").cast("date"), "month").alias("month")).agg(
+    gone = F.col("lines").isNotNull()
+    report = run.write(due.join(whole, "receipt_id", "left").groupBy(F.trunc(F.col("date_time").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("due"), F.count_if(gone).alias("moved"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum(F.when(gone, F.col("total_price"))), F.lit(0)).cast(money.SUM_MONEY).alias("amount")),
         "archive_report")
     if ranges:
