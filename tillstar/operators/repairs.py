@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import calendar, money
-from tillstar.operators.common import distinct_lines, line_net
+from tillstar.functions import calendar, keys, money
+from tillstar.operators.common import by_line, distinct_lines, line_net
 
 NO_PROMOTION = 10
 
@@ -29,12 +29,14 @@ def repair_lines(items: DataFrame, receipt: DataFrame, product: DataFrame, promo
     offers = promotion.select(
         F.col("promotion_id").alias("_offer"), F.col("start_date").alias("_offer_start"),
         F.col("end_date").alias("_offer_end"))
-    products = product.select("product_id", F.col("promotion_id").alias("_offer")).join(
-        offers, "_offer")
+    products = product.select("product_id", F.col("promotion_id").alias("_offer"))
     terms = promotion.select("promotion_id", F.col("discount_percentage").alias("_percent"),
                              F.col("start_date").alias("_start"), F.col("end_date").alias("_end"))
     sales = receipt.select("receipt_id", F.col("date_time").alias("_sale"), F.lit(True).alias("_sold"))
-    lines = distinct_lines(items).join(sales, "receipt_id", "left").join(products, "product_id", "left")
+    # One master table at a time: joined to each other first, they would no longer count as small,
+    # and all lines would be shuffled by product.
+    lines = distinct_lines(items).join(sales, "receipt_id", "left").join(products, "product_id", "left").join(
+        offers, "_offer", "left")
     lines = lines.withColumn("promotion_filled", F.col("_sold").isNotNull() & F.col("promotion_id").isNull())
     lines = lines.withColumn("promotion_id", F.when(
         F.col("promotion_filled"), F.when(_in_force("_offer_start", "_offer_end"), F.col("_offer"))
@@ -56,7 +58,7 @@ def repaired_totals(receipt: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` come from ``repair_lines``.  The new total is the net sum of the
     lines, unknown if any line's amount is; a receipt without lines keeps its own.
     """
-    net = line_net(lines).groupBy("receipt_id").agg(
+    net = by_line(line_net(lines), "receipt_id").groupBy("receipt_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("promotion_filled").alias("promotions_filled"),
         F.count_if("amount_filled").alias("amounts_filled"),
         F.when(F.count("net") == F.count(F.lit(1)), F.sum("net")).alias("_net"))
@@ -99,7 +101,8 @@ from receipt r left join sums s on r.receipt_id = s.receipt_id
 def with_new_totals(receipt: DataFrame, totals: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """``receipt`` with the totals of ``repaired_totals``; only changed rows are stamped."""
     changed = totals.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(
-        "receipt_id", "new_total", F.lit(True).alias("_changed"))
+        "receipt_id", "new_total", F.lit(True).alias("_changed")).repartition(
+        keys.default_buckets(receipt), "receipt_id")
     hit = F.col("_changed").isNotNull()
     return receipt.join(changed, "receipt_id", "left").withColumns({
         "total_price": F.when(hit, F.col("new_total").cast(money.MONEY)).otherwise(F.col("total_price")),
